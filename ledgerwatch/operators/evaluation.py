@@ -56,14 +56,16 @@ def classification_report(rows: DataFrame) -> DataFrame:
     def wavg(a, b):
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
 
+    def entry(name, p, r, f, support):
+        return F.struct(F.lit(name).alias("label_class"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
+                        support.cast("long").alias("support"))
+
     rows_ = F.array(
-        F.struct(F.lit("0").alias("label_class"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f1_0").alias("f1"), F.col("s0").cast("long").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1_1"), F.col("s1").cast("long")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f1_0") + F.col("f1_1")) / 2, F.col("n").cast("long")),
-        F.struct(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f1_0", "f1_1"),
-                 F.col("n").cast("long")),
+        entry("0", F.col("p0"), F.col("r0"), F.col("f1_0"), F.col("s0")),
+        entry("1", F.col("p1"), F.col("r1"), F.col("f1_1"), F.col("s1")),
+        entry("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+              (F.col("f1_0") + F.col("f1_1")) / 2, F.col("n")),
+        entry("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f1_0", "f1_1"), F.col("n")),
     )
     return c.select(F.inline(rows_))
 
@@ -95,13 +97,14 @@ def score_points(rows: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
 def roc_auc_by_group(points: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Trapezoid area under the ROC points (ties count one half); NULL with one class."""
-    term = (F.col("neg") / F.col("N")) * ((F.col("cum_pos") + F.col("cum_pos") - F.col("pos")) / F.col("P")) / 2
+    ok = (F.col("P") > 0) & (F.col("N") > 0)
+    term = F.when(ok, (F.col("neg") / F.col("N")) * ((F.col("cum_pos") + F.col("cum_pos") - F.col("pos")) / F.col("P")) / 2)
     return points.groupBy(*group_cols).agg(
         F.when((F.first("P") > 0) & (F.first("N") > 0), F.sum(term)).alias("auc"))
 
 
 def average_precision_by_group(points: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    term = (F.col("pos") / F.col("P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
+    term = F.when(F.col("P") > 0, (F.col("pos") / F.col("P")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))))
     return points.groupBy(*group_cols).agg(F.when(F.first("P") > 0, F.sum(term)).alias("average_precision"))
 
 

@@ -28,9 +28,13 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:
+            spark.sparkContext.setCheckpointDir(d)
+            d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return d.rstrip("/")
+    # The context appends a per-application folder to the configured one; job outputs sit beside it.
+    return d.rstrip("/").rsplit("/", 1)[0] if "/" in d.rstrip("/") else d.rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
