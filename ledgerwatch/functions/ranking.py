@@ -5,6 +5,11 @@ range-partitioned on the full sort key (so even a hot value is split by the
 tie-breaking columns), numbered or summed inside each partition, and shifted by
 the totals of all earlier partitions. The per-partition totals table has one row
 per partition and is broadcast.
+
+The range boundaries come from a sample whose seed depends on the plan, so the
+numbered partitions are checkpointed once and both the totals and the final rows
+are read from that one copy; two separately planned shuffles could otherwise cut
+the rows at different boundaries.
 """
 
 from __future__ import annotations
@@ -42,8 +47,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], out: str,
         "_mid": F.monotonically_increasing_id(),
     })
     # Position inside the partition from the id's low 33 bits (row index within the partition).
-    local = ranged.withColumn("_lr", (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1)
-    totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    local = ranged.withColumn("_lr", (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1).checkpoint()
+    totals = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offs = _offsets(totals, ["_cnt"])
     return (local.join(F.broadcast(offs), "_pid")
             .withColumn(out, (F.col("_lr") + F.col("_off__cnt")).cast("long"))
@@ -73,8 +78,8 @@ def prefix_sums(df: DataFrame, order: Sequence[Column | str], value_cols: Sequen
                 pdf[f"_loc_{c}"] = cs
             yield pdf
 
-    local = ranged.mapInPandas(run, schema)
-    totals = ranged.groupBy("_pid").agg(*[F.sum(F.col(c).cast("double")).alias(c) for c in cols])
+    local = ranged.mapInPandas(run, schema).checkpoint()
+    totals = local.groupBy("_pid").agg(*[F.sum(F.col(c).cast("double")).alias(c) for c in cols])
     offs = _offsets(totals, cols)
     out = local.join(F.broadcast(offs), "_pid")
     return out.withColumns({f"{prefix}{c}": F.col(f"_loc_{c}") + F.col(f"_off_{c}") for c in cols}) \
@@ -92,7 +97,7 @@ def grouped_prefix_sums(df: DataFrame, group_cols: Sequence[str], order: Sequenc
     if not group_cols:
         return prefix_sums(df, list(order), value_cols, num_partitions, prefix)
     glob = prefix_sums(df, [*group_cols, *order], value_cols, num_partitions, prefix="_g_")
-    totals = df.groupBy(*group_cols).agg(*[F.sum(F.col(c).cast("double")).alias(f"_t_{c}") for c in value_cols])
+    totals = glob.groupBy(*group_cols).agg(*[F.sum(F.col(c).cast("double")).alias(f"_t_{c}") for c in value_cols])
     w = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
     offs = totals.select(*group_cols, *[F.coalesce(F.sum(f"_t_{c}").over(w), F.lit(0.0)).alias(f"_go_{c}")
                                         for c in value_cols])

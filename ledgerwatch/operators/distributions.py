@@ -51,7 +51,8 @@ def amount_box_stats(payments: DataFrame) -> DataFrame:
         F.min(F.when(F.col("amount") >= F.col("_lo"), F.col("amount"))).alias("lower_whisker"),
         F.max(F.when(F.col("amount") <= F.col("_hi"), F.col("amount"))).alias("upper_whisker"),
         F.count_if((F.col("amount") < F.col("_lo")) | (F.col("amount") > F.col("_hi"))).alias("_out"))
-    out = qq.join(w, ["_t", "_f"])
+    w = w.withColumnRenamed("_t", "_wt").withColumnRenamed("_f", "_wf")
+    out = qq.join(w, qq["_t"].eqNullSafe(w["_wt"]) & (qq["_f"] == w["_wf"]))
     # Outliers are the amounts outside the whiskers, i.e. outside the 1.5 IQR fences.
     return out.select(F.col("_t").alias("type"), F.col("_f").cast("int").alias("isFraud"),
                       F.col("n").cast("long"), "q1", "median", "q3", "lower_whisker", "upper_whisker",
