@@ -112,6 +112,9 @@ class ModelConfig:
     gbt_trees: int = 100
     gbt_depth: int = 6
     gbt_step: float = 0.1
+    # Each tree node keeps at least this share of the (class-weighted) training weight, so a
+    # heavily weighted fraud row cannot get a leaf of its own; it is a fraction, so it scales.
+    gbt_min_weight_fraction: float = 0.02
     rf_trees: int = 100
     rf_depth: int = 10
     lr_max_iter: int = 1000
