@@ -29,6 +29,8 @@ class RuleConfig:
     weight_watchlist: float = 3.0
     max_score: float = 10.0
     suspicious_score: float = 2.0
+    # A sender with more rows than this is cut into blocks for the window rules (see functions.skew).
+    hot_key_block_rows: int = 2_000_000
 
 
 @dataclass(frozen=True)

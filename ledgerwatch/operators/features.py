@@ -12,6 +12,7 @@ from ledgerwatch.config import MONEY_COLUMNS, PAYMENT_TYPES
 from ledgerwatch.functions.columns import flag, ratio, sender_key
 from ledgerwatch.functions.joins import with_scalars
 from ledgerwatch.functions.ranking import global_row_number
+from ledgerwatch.functions.skew import BLOCK_ROWS, blocked, needs_blocks
 
 
 # ---- per-row derivations -----------------------------------------------------------------------
@@ -127,16 +128,30 @@ def rolling_features(silver_df: DataFrame, exact_distinct: bool = True) -> DataF
 HISTORY_COLUMNS = ("hist_count", "hist_total", "hist_avg", "hist_max", "hist_min", "hist_std")
 
 
-def prior_history_features(payments: DataFrame, window_steps: int = 24, max_history: int = 1000) -> DataFrame:
+def prior_history_features(payments: DataFrame, window_steps: int = 24, max_history: int = 1000,
+                           split: bool | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Summary of the sender's latest ``max_history`` earlier arrivals within ``window_steps`` steps.
 
     The frame is bounded in rows, so a row never holds more than ``max_history``
-    earlier entries however busy its sender is.
+    earlier entries however busy its sender is. A sender with more than
+    ``block_rows`` rows is cut into blocks carrying ``max_history`` rows of context
+    (``split=None`` checks the busiest sender first), so it spans many tasks.
     """
-    w = Window.partitionBy(sender_key(F.col("nameOrig"), F.col("txn_id"))).orderBy("txn_id") \
-        .rowsBetween(-max_history, -1)
+    key = sender_key(F.col("nameOrig"), F.col("txn_id"))
+    if split is None:
+        split = needs_blocks(payments, key, block_rows)
+    base = payments.select("txn_id", "nameOrig", "step", "amount")
+    if split:
+        base = blocked(base, key, [F.col("txn_id")], before=max_history, after=0, block_rows=block_rows)
+        part = [F.col("_wk"), F.col("_blk")]
+    else:
+        part = [key]
+    w = Window.partitionBy(*part).orderBy("txn_id").rowsBetween(-max_history, -1)
     hist = F.collect_list(F.struct(F.col("step").alias("s"), F.col("amount").alias("a"))).over(w)
-    out = payments.select("txn_id", "nameOrig", "step", hist.alias("_h"))
+    out = base.withColumn("_h", hist)
+    if split:
+        out = out.where(F.col("_own") == 1)
+    out = out.select("txn_id", "nameOrig", "step", "_h")
     keep = F.filter("_h", lambda x: x["a"].isNotNull() & x["s"].isNotNull()
                     & (F.col("step") - x["s"] <= window_steps))
     amts = F.transform(keep, lambda x: x["a"])
