@@ -101,28 +101,40 @@ ROLLING_COLUMNS = ("cnt_1h", "sum_1h", "avg_1h", "max_1h", "cnt_24h", "sum_24h",
 def rolling_features(silver_df: DataFrame, exact_distinct: bool = True) -> DataFrame:
     """Per-sender range windows over steps [s - W, s] for W = 1, 24 and 168 (same-step rows included).
 
-    The three frames share one partitioning and ordering, so Spark shuffles and
-    sorts once. ``exact_distinct=False`` counts receivers with a HyperLogLog
-    sketch union instead of a set.
+    Rows are first aggregated per (sender, step): counts, sums, maxima, the
+    per-step mean and squared deviations, and the set of receivers. The range
+    windows then run over these per-step rows, so a busy sender contributes at
+    most one row per hour step to its window partition, and the results are joined
+    back to the payments on (sender, step). The sample standard deviation is
+    recombined exactly from the per-step counts, means and squared deviations.
+    ``exact_distinct=False`` counts receivers with a HyperLogLog sketch union.
     """
     rows = silver_df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
+    a = F.col("amount")
+    per = rows.groupBy("nameOrig", "step").agg(
+        F.count(F.lit(1)).alias("_c"), F.count(a).alias("_n"), F.sum(a).alias("_s"), F.max(a).alias("_mx"),
+        F.avg(a).alias("_mu"), (F.var_pop(a) * F.count(a)).alias("_m2"),
+        (F.collect_set("nameDest") if exact_distinct else F.hll_sketch_agg("nameDest")).alias("_d"))
     base = Window.partitionBy("nameOrig").orderBy("step")
     w1, w24, w168 = (base.rangeBetween(-1, 0), base.rangeBetween(-24, 0), base.rangeBetween(-168, 0))
-    a = F.col("amount")
+    n24 = F.sum("_n").over(w24)
+    mean_part = F.sum(F.col("_n") * F.col("_mu")).over(w24)
+    m2 = F.sum("_m2").over(w24) + F.sum(F.col("_n") * F.col("_mu") * F.col("_mu")).over(w24) - mean_part * mean_part / n24
     if exact_distinct:
-        dest = F.size(F.collect_set("nameDest").over(w168))
+        dest = F.size(F.array_distinct(F.flatten(F.collect_list("_d").over(w168))))
     else:
-        dest = F.hll_sketch_estimate(F.hll_union_agg(F.hll_sketch_agg("nameDest").over(base.rangeBetween(0, 0)),
-                                                     True).over(w168))
-    return rows.select(
-        "txn_id",
-        F.count(F.lit(1)).over(w1).alias("cnt_1h"), F.sum(a).over(w1).alias("sum_1h"),
-        F.avg(a).over(w1).alias("avg_1h"), F.max(a).over(w1).alias("max_1h"),
-        F.count(F.lit(1)).over(w24).alias("cnt_24h"), F.sum(a).over(w24).alias("sum_24h"),
-        F.avg(a).over(w24).alias("avg_24h"), F.stddev_samp(a).over(w24).alias("std_24h"),
-        F.count(F.lit(1)).over(w168).alias("cnt_168h"), F.sum(a).over(w168).alias("sum_168h"),
-        dest.cast("long").alias("dest_168h"),
-    )
+        dest = F.hll_sketch_estimate(F.hll_union_agg("_d", True).over(w168))
+    windowed = per.select(
+        "nameOrig", "step",
+        F.sum("_c").over(w1).alias("cnt_1h"), F.sum("_s").over(w1).alias("sum_1h"),
+        (F.sum("_s").over(w1) / F.sum("_n").over(w1)).alias("avg_1h"), F.max("_mx").over(w1).alias("max_1h"),
+        F.sum("_c").over(w24).alias("cnt_24h"), F.sum("_s").over(w24).alias("sum_24h"),
+        (F.sum("_s").over(w24) / n24).alias("avg_24h"),
+        F.when(n24 >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n24 - 1))).alias("std_24h"),
+        F.sum("_c").over(w168).alias("cnt_168h"), F.sum("_s").over(w168).alias("sum_168h"),
+        dest.cast("long").alias("dest_168h"))
+    out = rows.select("txn_id", "nameOrig", "step").join(windowed, ["nameOrig", "step"])
+    return out.select("txn_id", *[F.col(c).cast("long") if c.startswith("cnt") else F.col(c) for c in ROLLING_COLUMNS])
 
 
 HISTORY_COLUMNS = ("hist_count", "hist_total", "hist_avg", "hist_max", "hist_min", "hist_std")

@@ -864,3 +864,78 @@ def run_sql_risky_merchant_dimension(spark, data_dir):
 
 def run_sql_merchant_fraud_ranking(spark, data_dir):
     return analyst_sql.run(spark, data_dir, analyst_sql.MERCHANT_FRAUD_RANKING)
+
+
+# ---- single rules, encodings and summary figures ---------------------------------------------------------
+
+def run_rule_large_transaction(spark, data_dir, threshold: float = 10_000.0):
+    from ledgerwatch.functions.columns import flag
+
+    return _payments(spark, data_dir).select("txn_id", flag(F.col("amount") >= threshold).alias("large_flag"))
+
+
+def run_rule_watchlist(spark, data_dir):
+    p = _payments(spark, data_dir).select("txn_id", "nameOrig", "nameDest")
+    return rules.with_watchlist_flag(p, read_table(spark, data_dir, "watchlist")).select("txn_id", "watchlist_flag")
+
+
+def run_suspicious_accounts(spark, data_dir):
+    return network_analysis(_payments(spark, data_dir))["suspicious"]
+
+
+def run_label_encode(spark, data_dir):
+    """Payment type as its index in the sorted vocabulary of the first half of the month (unseen types last)."""
+    from pyspark.ml.feature import StringIndexer
+
+    p = _payments(spark, data_dir)
+    model = StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc",
+                          handleInvalid="keep").fit(p.where((F.col("step") < 360) & F.col("type").isNotNull()))
+    return model.transform(p.select("txn_id", "type")).withColumn("type_index", F.col("type_index").cast("int"))
+
+
+def run_time_buckets(spark, data_dir, window_size: int = 10):
+    p = _payments(spark, data_dir)
+    return p.select("txn_id", "step", F.floor(F.col("step") / window_size).cast("int").alias("time_window"))
+
+
+def run_detection_efficiency(spark, data_dir):
+    return metrics.detection_efficiency(_scored(spark, data_dir))
+
+
+def run_feature_adoption(spark, data_dir):
+    return metrics.feature_adoption(_scored(spark, data_dir))
+
+
+def run_overview_kpis(spark, data_dir):
+    """Headline figures of the overview screen: rows, volume, fraud and alert counts and shares, merchants per category."""
+    scored = _scored(spark, data_dir)
+    head = scored.agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("volume"),
+                      F.count_if(F.col("fraud") == 1).alias("frauds"), F.count_if(F.col("alert") == 1).alias("alerts"))
+    head = head.select("*", (F.col("frauds") * 100.0 / F.col("transactions")).alias("fraud_pct"),
+                       (F.col("alerts") * 100.0 / F.col("transactions")).alias("alert_pct"))
+    cats = metrics.merchant_risk_distribution(scored).groupBy("risk_category").count()
+    wide = cats.groupBy().pivot("risk_category", ["LOW", "MEDIUM", "HIGH", "CRITICAL"]).sum("count")
+    return head.crossJoin(wide.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(f"merchants_{c.lower()}")
+                                        for c in ("LOW", "MEDIUM", "HIGH", "CRITICAL")]))
+
+
+def run_write_results(spark, data_dir):
+    """Result table as CSV, metrics as JSON and a report's scalars as (metric, value) CSV, read back."""
+    base = job_dir(spark, "results", fresh=True)
+    scored = _scored(spark, data_dir)
+    alerts = scoring.alert_report(scored)
+    stats = metrics.bi_detection_performance(scored)
+    report = compliance.aml_report(scored)["summary"]
+    scalars = report.selectExpr("stack(6, 'total_transactions', CAST(total_transactions AS DOUBLE), "
+                                "'flagged_count', CAST(flagged_count AS DOUBLE), 'flagged_pct', flagged_pct, "
+                                "'flagged_amount', flagged_amount, 'large_count', CAST(large_count AS DOUBLE), "
+                                "'large_senders', CAST(large_senders AS DOUBLE)) AS (metric, value)")
+    alerts.write.mode("overwrite").option("header", True).csv(f"{base}/alerts")
+    stats.write.mode("overwrite").json(f"{base}/metrics")
+    scalars.write.mode("overwrite").option("header", True).csv(f"{base}/report")
+    from ledgerwatch.sources.tables import read_csv_inferred
+
+    rows = [("alerts", read_csv_inferred(spark, f"{base}/alerts").count()),
+            ("metrics", spark.read.json(f"{base}/metrics").count()),
+            ("report", read_csv_inferred(spark, f"{base}/report").count())]
+    return spark.createDataFrame(rows, "artifact string, rows long")

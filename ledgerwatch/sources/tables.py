@@ -146,3 +146,25 @@ def read_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_predictions")
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sample: int | None = None) -> DataFrame:
+    """CSV files with a header and inferred types; ``sample`` keeps the first n rows by txn_id."""
+    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    if sample is not None:
+        order = "txn_id" if "txn_id" in df.columns else df.columns[0]
+        df = df.orderBy(order).limit(sample)
+    return df
+
+
+def read_bronze_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw payment CSV files read with the fixed payments schema (no inference)."""
+    header = spark.read.option("header", True).csv(path).columns
+    missing = [f.name for f in PAYMENTS_SCHEMA.fields
+               if f.name not in header and f.name not in OPTIONAL_COLUMNS["payments"]]
+    if missing:
+        raise ValueError(f"missing required column(s): {', '.join(missing)}")
+    raw = spark.read.option("header", True).schema(T.StructType(
+        [PAYMENTS_SCHEMA[c] if c in PAYMENTS_SCHEMA.fieldNames() else T.StructField(c, T.StringType()) for c in header]
+    )).csv(path)
+    return conform(raw, PAYMENTS_SCHEMA, OPTIONAL_COLUMNS["payments"])
