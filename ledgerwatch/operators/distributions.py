@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import NUMERIC_COLUMNS
+from ledgerwatch.functions.quantiles import exact_percentiles
 
 
 def _bins(values: DataFrame, variable: str, x, n_bins: int, log: bool) -> DataFrame:
@@ -39,10 +40,10 @@ def histograms(payments: DataFrame, amount_bins: int = 50, step_bins: int = 30)
 def amount_box_stats(payments: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of amount per (type, isFraud)."""
     rows = payments.where(F.col("amount").isNotNull() & F.col("isFraud").isNotNull()).select("type", "isFraud", "amount")
-    q = rows.groupBy("type", "isFraud").agg(F.count(F.lit(1)).alias("n"),
-                                            F.percentile("amount", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select("type", "isFraud", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = exact_percentiles(rows, "amount", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["type", "isFraud"])
+    n = rows.groupBy(F.col("type").alias("_nt"), F.col("isFraud").alias("_nf")).agg(F.count(F.lit(1)).alias("n"))
+    q = q.join(n, q["type"].eqNullSafe(n["_nt"]) & (q["isFraud"] == n["_nf"])) \
+        .select("type", "isFraud", "n", "q1", "median", "q3")
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     qq = q.withColumns({"_lo": lo, "_hi": hi}).withColumnRenamed("type", "_t").withColumnRenamed("isFraud", "_f")

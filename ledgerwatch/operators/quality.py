@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import MONEY_COLUMNS, NUMERIC_COLUMNS
 from ledgerwatch.functions.columns import flag, ratio
 from ledgerwatch.functions.joins import with_scalars
+from ledgerwatch.functions.quantiles import column_percentiles, percentile_row
 
 # Columns that identify a re-sent copy: everything except the arrival key and arrival time.
 SOURCE_COLUMNS = ("step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig", "nameDest",
@@ -77,22 +78,26 @@ def duplicate_count(payments: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS
 
 
 def column_profile(payments: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of each numeric column, in one aggregation pass."""
+    """Count, mean, sample std, min, quartiles and max of each numeric column.
+
+    The moments come from one aggregation pass; the quartiles are exact and come
+    from one stacked, distributed percentile pass over all columns.
+    """
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     wide = payments.agg(*aggs)
     rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("n"),
+        F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("n"),
                  F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"),
-                 F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-                 F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
-                 F.col(f"max{i}").alias("max"))
+                 F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
         for i, c in enumerate(columns)])
-    return wide.select(F.inline(rows))
+    moments = wide.select(F.inline(rows))
+    quartiles = column_percentiles(payments, columns, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    out = moments.join(F.broadcast(quartiles), "column_name", "left")
+    return out.orderBy("_pos").select("column_name", "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def ingestion_metrics(raw: DataFrame, silver_df: DataFrame) -> DataFrame:
@@ -110,8 +115,8 @@ def ingestion_metrics(raw: DataFrame, silver_df: DataFrame) -> DataFrame:
 
 def impute_missing(payments: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
     """Fill NULL money values with the column median and a NULL type with its most frequent value."""
-    stats = payments.agg(*[F.median(c).alias(f"_med_{c}") for c in columns],
-                         F.mode("type", True).alias("_mode_type"))
+    medians = percentile_row(payments, columns, [0.5], ["_med_"])
+    stats = with_scalars(payments.agg(F.mode("type", True).alias("_mode_type")), medians)
     out = with_scalars(payments, stats)
     fills = {c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in columns}
     fills["type"] = F.coalesce(F.col("type"), F.col("_mode_type"))
@@ -120,10 +125,10 @@ def impute_missing(payments: DataFrame, columns: Sequence[str] = MONEY_COLUMNS)
 
 def outlier_bounds(df: DataFrame, columns: Sequence[str] = MONEY_COLUMNS, k: float = 3.0) -> DataFrame:
     """One row of lower/upper bounds p25 - k IQR and p75 + k IQR per column."""
-    q = df.agg(*[F.percentile(c, [0.25, 0.75]).alias(f"_q_{c}") for c in columns])
+    q = percentile_row(df, columns, [0.25, 0.75], ["_p25_", "_p75_"])
     cols = []
     for c in columns:
-        p25, p75 = F.col(f"_q_{c}")[0], F.col(f"_q_{c}")[1]
+        p25, p75 = F.col(f"_p25_{c}"), F.col(f"_p75_{c}")
         cols += [(p25 - F.lit(k) * (p75 - p25)).alias(f"_lo_{c}"), (p75 + F.lit(k) * (p75 - p25)).alias(f"_hi_{c}")]
     return q.select(*cols)
 

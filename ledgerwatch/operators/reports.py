@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import hour_of_day, pct, step_date, week_monday
+from ledgerwatch.functions.joins import with_scalars
+from ledgerwatch.functions.quantiles import exact_percentiles
 from ledgerwatch.operators import metrics
 
 
@@ -101,10 +103,10 @@ def business_summary(scored: DataFrame, recent_days: int = 30) -> dict[str, Data
     """Detection, efficiency, amount statistics, merchant risk and the recent daily trend."""
     detection = metrics.fraud_detection_rate(scored)
     efficiency = metrics.detection_efficiency(scored)
-    amounts = scored.agg(F.sum("amount").alias("total_amount"), F.avg("amount").alias("avg_amount"),
-                         F.median("amount").alias("median_amount"),
-                         F.count_if(F.col("alert") == 1).alias("high_risk_count"),
-                         F.count(F.lit(1)).alias("_rows")) \
+    med = exact_percentiles(scored, "amount", [0.5], ["median_amount"])
+    amounts = with_scalars(scored.agg(F.sum("amount").alias("total_amount"), F.avg("amount").alias("avg_amount"),
+                                      F.count_if(F.col("alert") == 1).alias("high_risk_count"),
+                                      F.count(F.lit(1)).alias("_rows")), med) \
         .select("total_amount", "avg_amount", "median_amount", "high_risk_count",
                 pct(F.col("high_risk_count"), F.col("_rows")).alias("high_risk_pct"))
     merchants = metrics.merchant_risk_distribution(scored)

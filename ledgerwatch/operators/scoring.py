@@ -56,6 +56,7 @@ def weighted_risk_score(flags: DataFrame, cfg: FusionConfig = FusionConfig()) ->
         "final_risk_score",
         (F.lit(cfg.weight_rule) * F.col("rule_based_flag") + F.lit(cfg.weight_ml) * F.col("ml_flag")
          + F.lit(cfg.weight_network) * F.col("network_flag")).cast("double"))
+    # The fused score is a weighted sum of three 0/1 flags (at most eight values), so the median buffer is tiny.
     stats = scored.agg(F.median("final_risk_score").alias("_m"), F.stddev_samp("final_risk_score").alias("_s"))
     cut = F.greatest(F.lit(cfg.min_threshold),
                      F.col("_m") + F.lit(cfg.std_multiplier) * F.coalesce(F.col("_s"), F.lit(0.0)))

@@ -16,6 +16,7 @@ from ledgerwatch.config import GraphConfig, ModelConfig
 from ledgerwatch.operators import (compliance, distributions, evaluation, features, graph, merchants, metrics,
                                    models, monitoring, narratives, quality, reports, requests, rules, scoring,
                                    similarity)
+from ledgerwatch.functions.quantiles import exact_percentiles
 from ledgerwatch.plans import analyst_sql
 from ledgerwatch.session import job_dir
 from ledgerwatch.sources import layers
@@ -724,7 +725,7 @@ def run_autoencoder_scores(spark, data_dir, cfg: ModelConfig = ModelConfig()):
     params = models.autoencoder_train(std.where("split = 'train'"), names, cfg)
     err = models.autoencoder_errors(std, names, params).join(std.select("txn_id", "split"), "txn_id").checkpoint()
     st = err.agg(F.min("recon_error").alias("_lo"), F.max("recon_error").alias("_hi"))
-    th = err.where("split = 'test'").agg(F.percentile("recon_error", 0.99).alias("_th"))
+    th = exact_percentiles(err.where("split = 'test'"), "recon_error", [0.99], ["_th"])
     j = err.crossJoin(F.broadcast(st)).crossJoin(F.broadcast(th))
     score = F.when(F.col("_hi") > F.col("_lo"), (F.col("recon_error") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))) \
         .otherwise(F.lit(0.0))
