@@ -107,23 +107,22 @@ def rolling_features(silver_df: DataFrame, exact_distinct: bool = True) -> DataF
     most one row per hour step to its window partition, and the results are joined
     back to the payments on (sender, step). The sample standard deviation is
     recombined exactly from the per-step counts, means and squared deviations.
-    ``exact_distinct=False`` counts receivers with a HyperLogLog sketch union.
+    Distinct receivers over 168 steps are counted exactly by ``distinct_receivers``;
+    ``exact_distinct=False`` counts them with a HyperLogLog sketch union instead.
     """
     rows = silver_df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
     a = F.col("amount")
     per = rows.groupBy("nameOrig", "step").agg(
         F.count(F.lit(1)).alias("_c"), F.count(a).alias("_n"), F.sum(a).alias("_s"), F.max(a).alias("_mx"),
         F.avg(a).alias("_mu"), (F.var_pop(a) * F.count(a)).alias("_m2"),
-        (F.collect_set("nameDest") if exact_distinct else F.hll_sketch_agg("nameDest")).alias("_d"))
+        *([] if exact_distinct else [F.hll_sketch_agg("nameDest").alias("_d")]))
     base = Window.partitionBy("nameOrig").orderBy("step")
     w1, w24, w168 = (base.rangeBetween(-1, 0), base.rangeBetween(-24, 0), base.rangeBetween(-168, 0))
     n24 = F.sum("_n").over(w24)
     mean_part = F.sum(F.col("_n") * F.col("_mu")).over(w24)
     m2 = F.sum("_m2").over(w24) + F.sum(F.col("_n") * F.col("_mu") * F.col("_mu")).over(w24) - mean_part * mean_part / n24
-    if exact_distinct:
-        dest = F.size(F.array_distinct(F.flatten(F.collect_list("_d").over(w168))))
-    else:
-        dest = F.hll_sketch_estimate(F.hll_union_agg("_d", True).over(w168))
+    dest = [] if exact_distinct else [
+        F.hll_sketch_estimate(F.hll_union_agg("_d", True).over(w168)).cast("long").alias("dest_168h")]
     windowed = per.select(
         "nameOrig", "step",
         F.sum("_c").over(w1).alias("cnt_1h"), F.sum("_s").over(w1).alias("sum_1h"),
@@ -131,12 +130,41 @@ def rolling_features(silver_df: DataFrame, exact_distinct: bool = True) -> DataF
         F.sum("_c").over(w24).alias("cnt_24h"), F.sum("_s").over(w24).alias("sum_24h"),
         (F.sum("_s").over(w24) / n24).alias("avg_24h"),
         F.when(n24 >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n24 - 1))).alias("std_24h"),
-        F.sum("_c").over(w168).alias("cnt_168h"), F.sum("_s").over(w168).alias("sum_168h"),
-        dest.cast("long").alias("dest_168h"))
+        F.sum("_c").over(w168).alias("cnt_168h"), F.sum("_s").over(w168).alias("sum_168h"), *dest)
+    if exact_distinct:
+        windowed = windowed.join(distinct_receivers(rows, 168), ["nameOrig", "step"], "left") \
+            .withColumn("dest_168h", F.coalesce(F.col("dest_168h"), F.lit(0)))
     out = rows.select("txn_id", "nameOrig", "step").join(windowed, ["nameOrig", "step"])
     return out.select("txn_id", *[F.col(c).cast("long") if c.startswith("cnt") else F.col(c) for c in ROLLING_COLUMNS])
 
 
+def distinct_receivers(rows: DataFrame, span: int) -> DataFrame:
+    """Exact distinct receivers per (sender, step) over the steps [step - span, step].
+
+    A payment to a receiver at step t counts that receiver for every window end in
+    [t, t + span]. Per (sender, receiver), these coverage intervals are merged
+    where they touch (a lag and a lead over the pair's distinct steps); each merged
+    interval adds +1 at its start and -1 one step after its end. A running sum of
+    these events per sender, taken at each of the sender's steps, is the distinct
+    count. No receiver sets are collected, and every window partition holds at
+    most a few rows per distinct step, however many payments a sender makes.
+    """
+    pairs = rows.where(F.col("nameDest").isNotNull()).select("nameOrig", "nameDest", "step").distinct()
+    w = Window.partitionBy("nameOrig", "nameDest").orderBy("step")
+    gap = span + 1
+    prev, nxt = F.lag("step").over(w), F.lead("step").over(w)
+    marked = pairs.select("nameOrig", "step",
+                          (prev.isNull() | (F.col("step") - prev > gap)).alias("_first"),
+                          (nxt.isNull() | (nxt - F.col("step") > gap)).alias("_last"))
+    starts = marked.where("_first").select("nameOrig", F.col("step").alias("_p"), F.lit(1).alias("_d"))
+    ends = marked.where("_last").select("nameOrig", (F.col("step") + gap).alias("_p"), F.lit(-1).alias("_d"))
+    probes = rows.select("nameOrig", F.col("step").alias("_p"), F.lit(0).alias("_d"))
+    events = starts.unionByName(ends).unionByName(probes).groupBy("nameOrig", "_p").agg(F.sum("_d").alias("_d"))
+    run = Window.partitionBy("nameOrig").orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows at event points that are no payment step are dropped by the caller's join on (sender, step).
+    return events.select("nameOrig", F.col("_p").alias("step"), F.sum("_d").over(run).cast("long").alias("dest_168h"))
+
+
 HISTORY_COLUMNS = ("hist_count", "hist_total", "hist_avg", "hist_max", "hist_min", "hist_std")
 
 

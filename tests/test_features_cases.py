@@ -55,3 +55,20 @@ def test_type_count_pivot_keeps_senders_with_other_types(spark):
     rows = [payment(1, type_="cash_out", orig="A"), payment(2, type_="PAYMENT", orig="B"), payment(3, type_=None, orig="B")]
     out = {r["nameOrig"]: r for r in features.type_count_pivot(payments_df(spark, rows)).collect()}
     assert out["A"]["type_count_CASH_OUT"] == 0 and out["B"]["type_count_PAYMENT"] == 1
+
+
+def test_distinct_receivers_over_168_steps_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Receivers return after gaps of exactly 168, 169 and 170 steps, repeat within one step,
+    # and some payments have no receiver; a second sender shares the receivers.
+    plan = [("A", 0, "R1"), ("A", 168, "R1"), ("A", 337, "R1"), ("A", 507, "R1"), ("A", 0, "R2"),
+            ("A", 0, "R2"), ("A", 5, None), ("A", 169, "R3"), ("A", 400, None), ("B", 3, "R1"), ("B", 3, None)]
+    plan += [(rnd.choice("AB"), rnd.randint(0, 600), rnd.choice(["R1", "R2", "R3", "R4", "R5", None]))
+             for _ in range(200)]
+    rows = [payment(i + 1, step=s, orig=o, dest=d) for i, (o, s, d) in enumerate(plan)]
+    got = {r["txn_id"]: r["dest_168h"] for r in features.rolling_features(payments_df(spark, rows)).collect()}
+    for i, (o, s, _) in enumerate(plan):
+        want = len({d for (o2, s2, d) in plan if o2 == o and s - 168 <= s2 <= s and d is not None})
+        assert got[i + 1] == want, (o, s)
