@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.joins import broadcast_if_small
 from ledgerwatch.functions.ranking import prefix_sums
 
 
@@ -49,7 +48,8 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
         for c in g:
             e = cum[c].eqNullSafe(F.col(f"_gk_{c}"))
             cond = e if cond is None else cond & e
-        joined = cum.join(broadcast_if_small(stats), cond).drop(*[f"_gk_{c}" for c in g])
+        # One row per group: adaptive execution broadcasts it when its measured size is small.
+        joined = cum.join(stats, cond).drop(*[f"_gk_{c}" for c in g])
     else:
         stats = cum.agg(F.lit(0.0).alias("_start"), F.sum("_c").alias("_n"))
         joined = cum.crossJoin(F.broadcast(stats))
