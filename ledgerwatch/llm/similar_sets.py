@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tables import written
@@ -53,7 +53,7 @@ def bounded_groups(members: DataFrame, signatures: DataFrame, branching: float,
     width = F.size("signature")
     finished = None
     for depth in range(MAX_DEPTH + 1):
-        sizes = members.groupBy("group").agg(F.count("*").alias("_size"), F.min("item").alias("_first")).where("_size > 1")
+        sizes = members.groupBy("group").agg(F.count("*").alias("_size")).where("_size > 1")
         sized = written(members.join(sizes, "group"), "groups")
         small = sized.where(F.col("_size") <= limit).select("group", "item")
         finished = small if finished is None else finished.unionByName(small)
@@ -63,9 +63,9 @@ def bounded_groups(members: DataFrame, signatures: DataFrame, branching: float,
         if depth == MAX_DEPTH:
             blocks = F.ceil(F.col("_size") / (limit - 1)).cast("int")
             block = lambda b: F.xxhash64("group", b)
-            heads = large.select("group", "_size", "_first").distinct()
+            heads = large.groupBy("group", "_size").agg(F.min("item").alias("_first"))
+            rest = large.join(heads.select("group", "_first"), "group").where("item != _first").select(block(F.pmod(F.xxhash64("item"), blocks).cast("int")).alias("group"), "item")
             heads = heads.select(F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"), "group", F.col("_first").alias("item"))
-            rest = large.where("item != _first").select(block(F.pmod(F.xxhash64("item"), blocks).cast("int")).alias("group"), "item")
             return finished.unionByName(rest).unionByName(heads.select(block(F.col("_block")).alias("group"), "item"))
         branches = F.when(F.pmod(F.xxhash64("group", F.lit(-1)), F.lit(1000)) < int(1000 * (branching - 1)), 2).otherwise(1)
         branched = large.join(signatures, "item").withColumn("_branch", F.explode(F.sequence(F.lit(1), branches)))
