@@ -81,7 +81,8 @@ def near_duplicate_groups(documents: DataFrame, config: NearDuplicateConfig = Ne
                 yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array([item] * len(own), pa.int64()), pa.array([shingles.tobytes()] * len(own), pa.binary())],
                                                  names=["group", "item", "shingles"])
 
-    candidates = source.where("text IS NOT NULL").join(wanted.withColumnRenamed("item", "doc_id"), "doc_id").select("doc_id", "text", "groups")
+    # The list of likely documents grows with the corpus, so it is never broadcast.
+    candidates = source.where("text IS NOT NULL").join(wanted.withColumnRenamed("item", "doc_id").hint("merge"), "doc_id").select("doc_id", "text", "groups")
     links = similar_sets.exact_links(candidates.mapInArrow(full_sets, "group long, item long, shingles binary"), config.percent)
     found = similar_sets.components(links)
 

@@ -19,7 +19,7 @@ from ledgerwatch.llm.tables import written
 from ledgerwatch.llm.text_arrays import mix
 
 #: Sets that one group compares exhaustively.
-GROUP_LIMIT = 128
+GROUP_LIMIT = 512
 #: Levels of branching before a group of almost equal sets is cut into blocks around a common member.
 MAX_DEPTH = 24
 
