@@ -26,8 +26,9 @@ COUNT_GROUPS = 1 << 16
 
 
 def _line_words(line: Column) -> Column:
-    """The distinct words of a line, in small letters."""
-    return F.array_distinct(F.filter(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != ""))
+    """Hashes of the distinct words of a line, in small letters."""
+    words = F.transform(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: F.xxhash64(w))
+    return F.array_distinct(F.array_remove(words, F.xxhash64(F.lit(""))))
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -42,7 +43,7 @@ def _group_of(word_hash: Column) -> Column:
 
 def _frequency_table(lines: DataFrame) -> bytes:
     """One byte per group of words: the logarithm of how often its words occur."""
-    words = lines.select(F.explode(F.transform(_line_words(F.col("content")), lambda w: _group_of(F.xxhash64(w)))).alias("g"))
+    words = lines.select(F.explode(F.transform(_line_words(F.col("content")), _group_of)).alias("g"))
     table = bytearray(COUNT_GROUPS)
     for group, count in words.groupBy("g").count().collect():  # COUNT_GROUPS rows at most
         table[group] = min(127, int(3 * math.log2(count)))
@@ -57,7 +58,7 @@ def _line_set(content: Column, frequencies: bytes) -> Column:
         frequency = F.ascii(F.substring(table, _group_of(h) + 1, 1).cast("string"))
         return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    return F.sort_array(F.transform(_line_words(content), lambda w: bound(F.xxhash64(w), code)))
+    return F.sort_array(F.transform(_line_words(content), code))
 
 
 def _least_shared(size: Column, other: Column, percent: int) -> Column:
