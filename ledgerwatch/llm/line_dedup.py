@@ -1,9 +1,9 @@
 """Near-duplicate lines by an exact set-similarity join, in DataFrame functions only.
 
 A line is the set of its words. Words are ordered from rare to frequent, and two lines of sufficient similarity
-must share a word among the first few of that order (the prefix). Lines are joined on prefix words; the lengths of
-both lines and the places of the shared word rule out most pairs before the full sets are compared by their Jaccard
-similarity. A line is removed when an earlier line equals or resembles it.
+must share words among the first few of that order (the prefix). Lines are joined on prefix words; the lengths of both
+lines, the number of shared words and their first places rule out most pairs before the full sets are compared by their
+Jaccard similarity. A line is removed when an earlier line equals or resembles it.
 
 Edge cases: lines with fewer than ``min_words`` different words always stay, so headings and list marks do not vanish;
 NULL and empty texts have no lines to remove; rows that repeat both id and text count as one document; earlier means
@@ -21,6 +21,8 @@ from ledgerwatch.llm.tables import bound, read_table, written
 
 SIMILARITY_PERCENT = 80
 MIN_WORDS = 5
+#: Words that two lines must share among their first ones; each beyond the first makes the prefix one word longer.
+PREFIX_MATCHES = 2
 #: Word counts are kept for this many groups of words, one byte each, whatever the size of the vocabulary.
 COUNT_GROUPS = 1 << 16
 
@@ -61,18 +63,13 @@ def _line_set(content: Column, frequencies: bytes) -> Column:
     return F.sort_array(F.transform(_line_words(content), code))
 
 
-def _least_shared(size: Column, other: Column, percent: int) -> Column:
-    """Words that two lines must share to reach the similarity."""
-    return F.ceil((size + other) * percent / (100 + percent))
-
-
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines to remove: ``doc_id``, ``row`` (see ``_lines``) and ``line``."""
     lines = _lines(documents, doc_id, text)
     frequencies = _frequency_table(lines)
 
     def summary(codes: Column) -> Column:
-        prefix = F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + 1
+        prefix = F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + PREFIX_MATCHES
         return F.struct(F.xxhash64(codes).alias("item"), F.size(codes).alias("size"), F.slice(codes, 1, prefix).alias("prefix"))
 
     sets = lines.select("doc_id", "row", "line", bound(_line_set(F.col("content"), frequencies), summary).alias("s"))
@@ -81,25 +78,28 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
     classes = written(sets.groupBy("item", "size", "prefix").agg(first), "line-classes")
 
-    postings = classes.select("item", "size", "first", F.posexplode("prefix").alias("place", "word"))
-    later, earlier = postings.alias("x"), postings.alias("y")
+    # Postings are kept narrow: they are by far the most rows of this join.
+    postings = classes.select("item", "size", F.posexplode("prefix").alias("place", "word"))
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    shared_at_most = F.least(x("size") - x("place"), y("size") - y("place"))
-    pairs = later.join(earlier, (x("word") == y("word")) & (y("first") < x("first")) & (F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent)
-                       & (shared_at_most >= _least_shared(x("size"), y("size"), percent)))
-    pairs = written(pairs.select(x("item").alias("item"), y("item").alias("other"), x("first").alias("first"), y("first").alias("other_first")).distinct(), "line-pairs")
+    like_sized = F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent
+    shared = postings.alias("x").join(postings.alias("y"), (x("word") == y("word")) & (x("item") < y("item")) & like_sized)
+    pairs = shared.groupBy(x("item").alias("item"), y("item").alias("other"), (x("size") + y("size")).alias("sizes")).agg(
+        F.count("*").alias("matches"), F.least(F.max(x("size") - x("place")), F.max(y("size") - y("place"))).alias("shared_at_most"))
+    least_shared = F.ceil(F.col("sizes") * percent / (100 + percent))
+    pairs = written(pairs.where((F.col("matches") >= PREFIX_MATCHES) & (F.col("shared_at_most") >= least_shared)).select("item", "other"), "line-pairs")
 
     # Only lines of a pair are read again for the full comparison.
-    place = lambda f: F.struct(F.col(f"{f}.row").alias("row"), F.col(f"{f}.line").alias("line"))
-    asked = pairs.select(place("first").alias("p")).unionByName(pairs.select(place("other_first").alias("p"))).distinct().select("p.*")
-    words = lines.select("row", "line", "content").join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["row", "line"])
-    words = written(words.select("row", "line", _line_words(F.col("content")).alias("words")), "line-words")
-    side = lambda name: words.select(F.struct("row", "line").alias(f"{name}_at"), F.col("words").alias(name))
-    compared = pairs.select("item", place("first").alias("a_at"), place("other_first").alias("b_at")).join(side("a"), "a_at").join(side("b"), "b_at")
+    asked = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct().join(classes, "item").select("item", "first.row", "first.line")
+    words = lines.select("row", "line", "content").join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["item"])
+    words = written(words.select("item", _line_words(F.col("content")).alias("words")), "line-words")
+    compared = pairs.join(words.withColumnRenamed("words", "a"), "item").join(words.select(F.col("item").alias("other"), F.col("words").alias("b")), "other")
     common = F.size(F.array_intersect("a", "b"))
-    similar = compared.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("item").distinct()
+    similar = compared.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("item", "other")
+    order = classes.select("item", "first")
+    similar = similar.join(order, "item").join(order.select(F.col("item").alias("other"), F.col("first").alias("other_first")), "other")
+    repeats = similar.select(F.when(F.col("first") > F.col("other_first"), F.col("item")).otherwise(F.col("other")).alias("item")).distinct()
 
-    judged = classes.select("item", "first").join(similar.withColumn("_similar", F.lit(True)), "item", "left")
+    judged = order.join(repeats.withColumn("_similar", F.lit(True)), "item", "left")
     is_first = (F.col("row") == F.col("first.row")) & (F.col("line") == F.col("first.line"))
     return sets.select("doc_id", "row", "line", "item").join(judged, "item").where(F.col("_similar").isNotNull() | ~is_first).select("doc_id", "row", "line").distinct()
 
