@@ -23,8 +23,8 @@ SIMILARITY_PERCENT = 80
 MIN_WORDS = 5
 #: Words that two lines must share among their first ones; each beyond the first makes the prefix one word longer.
 PREFIX_MATCHES = 2
-#: Word counts are kept for this many groups of words, one byte each, whatever the size of the vocabulary.
-COUNT_GROUPS = 1 << 16
+#: Word counts are kept for this many groups of words, whatever the size of the vocabulary.
+COUNT_GROUPS = 1 << 18
 
 
 def _line_words(line: Column) -> Column:
@@ -43,22 +43,22 @@ def _group_of(word_hash: Column) -> Column:
     return F.pmod(word_hash, F.lit(COUNT_GROUPS)).cast("int")
 
 
-def _frequency_table(lines: DataFrame) -> bytes:
-    """One byte per group of words: the logarithm of how often its words occur."""
+def _frequency_table(lines: DataFrame) -> list[int]:
+    """For each group of words the logarithm of how often its words occur, from 0 to 127."""
     words = lines.select(F.explode(F.transform(_line_words(F.col("content")), _group_of)).alias("g"))
-    table = bytearray(COUNT_GROUPS)
+    table = [0] * COUNT_GROUPS
     for group, count in words.groupBy("g").count().collect():  # COUNT_GROUPS rows at most
         table[group] = min(127, int(3 * math.log2(count)))
-    return bytes(table)
+    return table
 
 
-def _line_set(content: Column, frequencies: bytes) -> Column:
+def _line_set(content: Column, frequencies: list[int]) -> Column:
     """Hashes of the line's words from rare to frequent: the first byte holds the frequency, the others the hash."""
-    table = F.lit(bytearray(frequencies))
+    # The optimizer turns this into one constant array.
+    table = F.split(F.lit(",".join(map(str, frequencies))), ",").cast("array<bigint>")
 
     def code(h: Column) -> Column:
-        frequency = F.ascii(F.substring(table, _group_of(h) + 1, 1).cast("string"))
-        return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        return F.shiftleft(F.get(table, _group_of(h)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     return F.sort_array(F.transform(_line_words(content), code))
 
