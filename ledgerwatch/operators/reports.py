@@ -127,6 +127,6 @@ def product_insights(scored: DataFrame) -> dict[str, DataFrame]:
     totals = users.agg(F.count(F.lit(1)).alias("total_users"),
                        F.count_if(F.col("transaction_count") > 1).alias("active_users"),
                        F.avg("transaction_count").alias("avg_transactions_per_user"))
-    adoption = metrics.feature_adoption(scored)
+    adoption = metrics.feature_adoption(scored).drop("total_users")
     return {"summary": totals.crossJoin(adoption), "types": metrics.type_distribution(scored),
             "hours": metrics.hourly_insights(scored), "top_users": users.limit(10)}

@@ -76,13 +76,19 @@ def detection_statistics(fused: DataFrame) -> DataFrame:
              .alias("high_risk_percentage"))
 
 
+def alert_id(rank):
+    """ALERT- and the rank with at least six digits; longer ranks keep all of theirs."""
+    digits = rank.cast("string")
+    return F.concat(F.lit("ALERT-"), F.when(F.length(digits) < 6, F.lpad(digits, 6, "0")).otherwise(digits))
+
+
 def alert_report(scored: DataFrame, run_time=None) -> DataFrame:
     """Alerted payments ranked by risk descending (ties by txn_id) with ids ALERT-000001 onwards."""
     alerts = scored.where(F.col("alert") == 1).select("txn_id", "risk_score", "amount", "nameOrig", "nameDest")
     ranked = global_row_number(alerts, [F.col("risk_score").desc_nulls_last(), F.col("txn_id")], "_rank")
     ts = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
     return ranked.select(
-        F.concat(F.lit("ALERT-"), F.lpad(F.col("_rank").cast("string"), 6, "0")).alias("alert_id"),
+        alert_id(F.col("_rank")).alias("alert_id"),
         "txn_id", ts.alias("alert_timestamp"), "risk_score", "amount", "nameOrig", "nameDest")
 
 

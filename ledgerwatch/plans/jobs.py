@@ -9,6 +9,8 @@ produce several tables return their headline table; the operator functions in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,7 +178,8 @@ def offline_feature_table(silver: DataFrame) -> DataFrame:
             "is_zero_dest_after", "cnt_1h", "sum_1h", "avg_1h", "max_1h", "cnt_24h", "sum_24h", "avg_24h",
             "std_24h", "cnt_168h", "sum_168h", "dest_168h", "account_txn_count", "account_fraud_rate",
             "account_fan_out"]
-    numeric = [c for c in cols if c not in ("txn_id", "type", "nameOrig", "nameDest")]
+    # An unknown label stays unknown; 0 would call the payment legitimate.
+    numeric = [c for c in cols if c not in ("txn_id", "type", "nameOrig", "nameDest", "isFraud")]
     return j.select(*cols).fillna(0, subset=numeric)
 
 
@@ -426,24 +429,32 @@ def run_unscored_rollups(spark, data_dir):
     return metrics.unscored_rollups(_payments(spark, data_dir))
 
 
+def _delivered(spark, name: str, parts: dict[str, DataFrame]) -> DataFrame:
+    """Write every part of a report as a table of its own and return the summary."""
+    folder = job_dir(spark, f"reports/{name}", fresh=True)
+    for part, rows in parts.items():
+        rows.write.parquet(f"{folder}/{part}")
+    return spark.read.parquet(f"{folder}/summary")
+
+
 def run_daily_report(spark, data_dir):
-    return reports.daily_report(_scored(spark, data_dir))["summary"]
+    return _delivered(spark, "daily_report", reports.daily_report(_scored(spark, data_dir)))
 
 
 def run_weekly_report(spark, data_dir):
-    return reports.weekly_report(_scored(spark, data_dir))["summary"]
+    return _delivered(spark, "weekly_report", reports.weekly_report(_scored(spark, data_dir)))
 
 
 def run_monthly_report(spark, data_dir):
-    return reports.monthly_report(_scored(spark, data_dir))["summary"]
+    return _delivered(spark, "monthly_report", reports.monthly_report(_scored(spark, data_dir)))
 
 
 def run_business_summary(spark, data_dir):
-    return reports.business_summary(_scored(spark, data_dir))["summary"]
+    return _delivered(spark, "business_summary", reports.business_summary(_scored(spark, data_dir)))
 
 
 def run_product_insights(spark, data_dir):
-    return reports.product_insights(_scored(spark, data_dir))["summary"]
+    return _delivered(spark, "product_insights", reports.product_insights(_scored(spark, data_dir)))
 
 
 def run_export_bi_views(spark, data_dir, formats=("parquet", "csv")):
@@ -490,13 +501,18 @@ def run_mask_identifiers(spark, data_dir, salt: str = AUDIT_SALT, width: int = 4
         "txn_id", "nameOrig", "nameDest", "amount", "type")
 
 
-def _audit_folder(spark) -> str:
-    return f"{job_dir(spark, 'compliance')}/audit_log"
+def _source_key(data_dir: str) -> str:
+    """A folder name for what is kept about one input, so that histories of several inputs never mix."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _audit_folder(spark, data_dir: str) -> str:
+    return f"{job_dir(spark, 'compliance')}/audit_log/{_source_key(data_dir)}"
 
 
 def run_audit_log(spark, data_dir):
     rec = compliance.audit_records(_scored(spark, data_dir), AUDIT_SALT)
-    folder = _audit_folder(spark)
+    folder = _audit_folder(spark, data_dir)
     compliance.append_audit_log(rec, folder)
     return compliance.query_audit_log(spark, folder).select(
         "txn_id", "decision_time", "prediction", "confidence", "model_version", "masked_orig", "masked_dest",
@@ -505,12 +521,12 @@ def run_audit_log(spark, data_dir):
 
 def run_query_audit_log(spark, data_dir, start=None, end=None, txn_id=None):
     run_audit_log(spark, data_dir)
-    return compliance.query_audit_log(spark, _audit_folder(spark), start, end, txn_id).select(
+    return compliance.query_audit_log(spark, _audit_folder(spark, data_dir), start, end, txn_id).select(
         "txn_id", "decision_time", "prediction", "confidence", "model_version")
 
 
 def run_aml_report(spark, data_dir):
-    return compliance.aml_report(_scored(spark, data_dir))["summary"]
+    return _delivered(spark, "aml_report", compliance.aml_report(_scored(spark, data_dir)))
 
 
 def run_risk_score_distribution(spark, data_dir):
@@ -582,7 +598,7 @@ def run_drift_report(spark, data_dir):
 
 def run_performance_log(spark, data_dir):
     log = monitoring.performance_log(read_predictions(spark, data_dir))
-    layers.append_once(log, f"{job_dir(spark, 'monitoring')}/metric_history", ["batch_id"])
+    layers.append_once(log, f"{job_dir(spark, 'monitoring')}/metric_history/{_source_key(data_dir)}", ["batch_id"])
     return log
 
 
@@ -749,7 +765,7 @@ def run_shap_contributions(spark, data_dir):
 
 def run_top_reasons(spark, data_dir):
     contrib, spec = _logistic_explained(spark, data_dir)
-    return models.top_reasons(contrib, spec.names)
+    return models.top_reasons(contrib, spec.names, spec.labels)
 
 
 # ---- similarity and narratives ----------------------------------------------------------------------------
@@ -829,9 +845,9 @@ def run_sql_top_risky_merchants(spark, data_dir):
 
 
 def run_sql_recent_transactions(spark, data_dir, as_of: str | None = None):
-    import datetime
-
-    day = as_of or datetime.date.today().isoformat()
+    """Payments that arrived in the seven days up to ``as_of``, by default the day of the newest arrival."""
+    newest = F.coalesce(F.max(F.to_date("ingested_at")), F.current_date()).cast("string")
+    day = as_of or _payments(spark, data_dir).agg(newest).first()[0]
     return analyst_sql.run(spark, data_dir, analyst_sql.RECENT_TRANSACTIONS, as_of=day)
 
 

@@ -147,7 +147,9 @@ def write_view(df: DataFrame, path: str, fmt: str) -> int:
     flat = df.select(*[F.col(c).cast("string").alias(c) if isinstance(df.schema[c].dataType,
                                                                       (T.ArrayType, T.MapType, T.StructType))
                        else F.col(c) for c in df.columns])
-    flat.write.mode("overwrite").option("header", True).csv(path)
+    # The CSV writer trims values unless told otherwise.
+    flat.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(path)
     return spark.read.option("header", True).schema(flat.schema).csv(path).count()
 
 
