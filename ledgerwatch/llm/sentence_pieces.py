@@ -31,7 +31,7 @@ SPACE = "▁"
 #: Longer texts are encoded in parts of this many characters.
 PART_CHARS = 50_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 Piece = tuple[int, int]
 #: From the piece that crosses the left edge to the pieces that may cross the right edge.
@@ -54,7 +54,7 @@ class PieceCoder:
             self.raw[i] = names[i].replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.raw[i] = bytes([b])
-        self.apart = lru_cache(1_000_000)(self._apart)
+        self.apart = lru_cache(150_000)(self._apart)
         self.words: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
