@@ -42,7 +42,8 @@ def web_records(pages: DataFrame, record_id: str = "page_id", url: str = "url",
     rows = pages.select(F.col(record_id).cast("string").alias("record_id"), F.col(record_id).alias("_order"), F.col(url).cast("string").alias("_url"), body.alias("payload")) \
         .withColumns({"_sha1": base32_sha1(F.col("payload")), "_length": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
     newest = rows.groupBy("_sha1").agg(F.max("_order").alias("_newest"))
-    rows = rows.join(newest, "_sha1")
+    # A left join, so that Spark can leave it out where only payloads are read.
+    rows = rows.join(newest, "_sha1", "left")
     revisit = ~F.col("_order").eqNullSafe(F.col("_newest"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}Content-Length: "), F.col("_length").cast("string"), F.lit(_LINE * 2))
     block_length = F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("_length"))
