@@ -42,17 +42,18 @@ def set_key(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(dtype=np.uint64), mix(shingles + np.uint64(0xD1B54A32D192ED03)).sum(dtype=np.uint64)]).tobytes()
 
 
-def bounded_groups(members: DataFrame, signatures: DataFrame, branching: float, limit: int = GROUP_LIMIT) -> DataFrame:
+def bounded_groups(members: DataFrame, signatures: DataFrame, branching: float, limit: int = GROUP_LIMIT,
+                   max_depth: int = MAX_DEPTH) -> DataFrame:
     """Split groups until none exceeds ``limit``; groups of one are dropped.
 
     ``members`` has ``group`` (long) and ``item``; ``signatures`` has ``item`` and ``signature`` (array of int). A group that is
     too large picks one or two places of the signature, ``branching`` on average, and each member moves on to
-    the group of its value there. Groups still too large after ``MAX_DEPTH`` levels hold almost equal sets; they are cut into
+    the group of its value there. Groups still too large after ``max_depth`` levels hold almost equal sets; they are cut into
     blocks that all contain the group's smallest item, so members stay connected through it.
     """
     width = F.size("signature")
     finished = None
-    for depth in range(MAX_DEPTH + 1):
+    for depth in range(max_depth + 1):
         sizes = members.groupBy("group").agg(F.count("*").alias("_size")).where("_size > 1")
         sized = written(members.join(sizes, "group"), "groups")
         small = sized.where(F.col("_size") <= limit).select("group", "item")
@@ -60,7 +61,7 @@ def bounded_groups(members: DataFrame, signatures: DataFrame, branching: float,
         large = sized.where(F.col("_size") > limit)
         if large.isEmpty():
             return finished
-        if depth == MAX_DEPTH:
+        if depth == max_depth:
             blocks = F.ceil(F.col("_size") / (limit - 1)).cast("int")
             block = lambda b: F.xxhash64("group", b)
             heads = large.groupBy("group", "_size").agg(F.min("item").alias("_first"))
