@@ -1,9 +1,9 @@
 """Near-duplicate lines by an exact set-similarity join, in DataFrame functions only.
 
 A line is the set of its words. Words are ordered from rare to frequent, and two lines of sufficient similarity
-must share words among the first few of that order (the prefix). Lines are joined on prefix words; the lengths of both
-lines, the number of shared words and their first places rule out most pairs before the full sets are compared by their
-Jaccard similarity. A line is removed when an earlier line equals or resembles it.
+must share a word among the first few of that order (the prefix). Lines are joined on prefix words; the lengths of both
+lines, the places of the shared word and a 64-bit summary of each set rule out most pairs within the join, before the full sets
+are compared by their Jaccard similarity. A line is removed when an earlier line equals or resembles it.
 
 Edge cases: lines with fewer than ``min_words`` different words always stay, so headings and list marks do not vanish;
 NULL and empty texts have no lines to remove; rows that repeat both id and text count as one document; earlier means
@@ -21,8 +21,6 @@ from ledgerwatch.llm.tables import bound, read_table, written
 
 SIMILARITY_PERCENT = 80
 MIN_WORDS = 5
-#: Words that two lines must share among their first ones; each beyond the first makes the prefix one word longer.
-PREFIX_MATCHES = 2
 #: Word counts are kept for this many groups of words, whatever the size of the vocabulary.
 COUNT_GROUPS = 1 << 18
 
@@ -63,41 +61,48 @@ def _line_set(content: Column, frequencies: list[int]) -> Column:
     return F.sort_array(F.transform(_line_words(content), code))
 
 
+def _parities(words: Column) -> Column:
+    """64 bits; each tells whether an odd number of the words falls to it."""
+    flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines to remove: ``doc_id``, ``row`` (see ``_lines``) and ``line``."""
     lines = _lines(documents, doc_id, text)
     frequencies = _frequency_table(lines)
 
     def summary(codes: Column) -> Column:
-        prefix = F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + PREFIX_MATCHES
-        return F.struct(F.xxhash64(codes).alias("item"), F.size(codes).alias("size"), F.slice(codes, 1, prefix).alias("prefix"))
+        prefix = F.slice(codes, 1, F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + 1)
+        return F.struct(F.xxhash64(codes).alias("item"), F.size(codes).alias("size"), _parities(codes).alias("parities"), prefix.alias("prefix"))
 
     sets = lines.select("doc_id", "row", "line", bound(_line_set(F.col("content"), frequencies), summary).alias("s"))
     sets = written(sets.select("doc_id", "row", "line", "s.*").where(F.col("size") >= min_words), "line-sets")
     # Equal sets are one row from here on, however often the line occurs.
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
-    classes = written(sets.groupBy("item", "size", "prefix").agg(first), "line-classes")
+    classes = written(sets.groupBy("item", "size", "parities", "prefix").agg(first), "line-classes")
 
     # Postings are kept narrow: they are by far the most rows of this join.
-    postings = classes.select("item", "size", F.posexplode("prefix").alias("place", "word"))
+    postings = classes.select("item", "size", "parities", F.posexplode("prefix").alias("place", "word"))
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    sizes = x("size") + y("size")
     like_sized = F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent
-    shared = postings.alias("x").join(postings.alias("y"), (x("word") == y("word")) & (x("item") < y("item")) & like_sized)
-    pairs = shared.groupBy(x("item").alias("item"), y("item").alias("other"), (x("size") + y("size")).alias("sizes")).agg(
-        F.count("*").alias("matches"), F.least(F.max(x("size") - x("place")), F.max(y("size") - y("place"))).alias("shared_at_most"))
-    least_shared = F.ceil(F.col("sizes") * percent / (100 + percent))
-    pairs = written(pairs.where((F.col("matches") >= PREFIX_MATCHES) & (F.col("shared_at_most") >= least_shared)).select("item", "other"), "line-pairs")
+    # Holds for the first word that two similar lines share.
+    enough_left = F.least(x("size") - x("place"), y("size") - y("place")) * (100 + percent) >= sizes * percent
+    # Each differing bit takes at least one word that only one of the lines has.
+    few_differ = F.bit_count(x("parities").bitwiseXOR(y("parities"))) * (100 + percent) <= sizes * (100 - percent)
+    shared = postings.alias("x").join(postings.alias("y"), (x("word") == y("word")) & (x("item") < y("item")) & like_sized & enough_left & few_differ)
+    pairs = written(shared.select(x("item").alias("item"), y("item").alias("other")).distinct(), "line-pairs")
 
     # Only lines of a pair are read again for the full comparison.
-    asked = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct().join(classes, "item").select("item", "first.row", "first.line")
-    words = lines.select("row", "line", "content").join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["item"])
-    words = written(words.select("item", _line_words(F.col("content")).alias("words")), "line-words")
-    compared = pairs.join(words.withColumnRenamed("words", "a"), "item").join(words.select(F.col("item").alias("other"), F.col("words").alias("b")), "other")
-    common = F.size(F.array_intersect("a", "b"))
-    similar = compared.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("item", "other")
     order = classes.select("item", "first")
-    similar = similar.join(order, "item").join(order.select(F.col("item").alias("other"), F.col("first").alias("other_first")), "other")
-    repeats = similar.select(F.when(F.col("first") > F.col("other_first"), F.col("item")).otherwise(F.col("other")).alias("item")).distinct()
+    asked = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct().join(order, "item").select("item", "first", "first.row", "first.line")
+    words = lines.select("row", "line", "content").join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["item"])
+    words = written(words.select("item", F.struct("first", _line_words(F.col("content")).alias("words")).alias("a")), "line-words")
+    compared = pairs.join(words, "item").join(words.select(F.col("item").alias("other"), F.col("a").alias("b")), "other")
+    common = F.size(F.array_intersect("a.words", "b.words"))
+    similar = compared.where(common * 100 >= (F.size("a.words") + F.size("b.words") - common) * percent)
+    repeats = similar.select(F.when(F.col("a.first") > F.col("b.first"), F.col("item")).otherwise(F.col("other")).alias("item")).distinct()
 
     judged = order.join(repeats.withColumn("_similar", F.lit(True)), "item", "left")
     is_first = (F.col("row") == F.col("first.row")) & (F.col("line") == F.col("first.line"))
