@@ -25,9 +25,14 @@ MIN_WORDS = 5
 COUNT_GROUPS = 1 << 18
 
 
+def _words(text: Column) -> Column:
+    """The words in small letters; an empty one may stand at either end."""
+    return F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
 def _line_words(line: Column) -> Column:
-    """Hashes of the distinct words of a line, in small letters."""
-    words = F.transform(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: F.xxhash64(w))
+    """Hashes of the distinct words of a line."""
+    words = F.transform(_words(line), lambda w: F.xxhash64(w))
     return F.array_distinct(F.array_remove(words, F.xxhash64(F.lit(""))))
 
 
@@ -38,12 +43,12 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _group_of(word_hash: Column) -> Column:
-    return F.pmod(word_hash, F.lit(COUNT_GROUPS)).cast("int")
+    return word_hash.bitwiseAND(COUNT_GROUPS - 1).cast("int")
 
 
-def _frequency_table(lines: DataFrame) -> list[int]:
+def _frequency_table(documents: DataFrame, text: str) -> list[int]:
     """For each group of words the logarithm of how often its words occur, from 0 to 127."""
-    words = lines.select(F.explode(F.transform(_line_words(F.col("content")), _group_of)).alias("g"))
+    words = documents.select(F.explode(_words(F.col(text))).alias("word")).select(_group_of(F.xxhash64("word")).alias("g"))
     table = [0] * COUNT_GROUPS
     for group, count in words.groupBy("g").count().collect():  # COUNT_GROUPS rows at most
         table[group] = min(127, int(3 * math.log2(count)))
@@ -53,10 +58,10 @@ def _frequency_table(lines: DataFrame) -> list[int]:
 def _line_set(content: Column, frequencies: list[int]) -> Column:
     """Hashes of the line's words from rare to frequent: the first byte holds the frequency, the others the hash."""
     # The optimizer turns this into one constant array.
-    table = F.split(F.lit(",".join(map(str, frequencies))), ",").cast("array<bigint>")
+    table = F.split(F.lit(",".join(str(f << 56) for f in frequencies)), ",").cast("array<bigint>")
 
     def code(h: Column) -> Column:
-        return F.shiftleft(F.get(table, _group_of(h)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        return F.get(table, _group_of(h)).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     return F.sort_array(F.transform(_line_words(content), code))
 
@@ -70,20 +75,22 @@ def _parities(words: Column) -> Column:
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines to remove: ``doc_id``, ``row`` (see ``_lines``) and ``line``."""
     lines = _lines(documents, doc_id, text)
-    frequencies = _frequency_table(lines)
+    frequencies = _frequency_table(documents, text)
 
     def summary(codes: Column) -> Column:
         prefix = F.slice(codes, 1, F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + 1)
         return F.struct(F.xxhash64(codes).alias("item"), F.size(codes).alias("size"), _parities(codes).alias("parities"), prefix.alias("prefix"))
 
     sets = lines.select("doc_id", "row", "line", bound(_line_set(F.col("content"), frequencies), summary).alias("s"))
-    sets = written(sets.select("doc_id", "row", "line", "s.*").where(F.col("size") >= min_words), "line-sets")
+    # Taken apart and filtered only on reading: before, each use of a field would make Spark compute the set again.
+    sets = written(sets, "line-sets").select("doc_id", "row", "line", "s.*").where(F.col("size") >= min_words)
     # Equal sets are one row from here on, however often the line occurs.
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
     classes = written(sets.groupBy("item", "size", "parities", "prefix").agg(first), "line-classes")
 
     # Postings are kept narrow: they are by far the most rows of this join.
-    postings = classes.select("item", "size", "parities", F.posexplode("prefix").alias("place", "word"))
+    postings = classes.select("item", "size", "parities", F.posexplode("prefix").alias("place", "code"))
+    postings = postings.select("item", "size", "parities", "place", F.hash("code").alias("word"))
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     sizes = x("size") + y("size")
     like_sized = F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent
@@ -97,7 +104,7 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_
     # Only lines of a pair are read again for the full comparison.
     order = classes.select("item", "first")
     asked = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct().join(order, "item").select("item", "first", "first.row", "first.line")
-    words = lines.select("row", "line", "content").join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["item"])
+    words = lines.select("row", "line", "content").join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["row", "line", "item"])
     words = written(words.select("item", F.struct("first", _line_words(F.col("content")).alias("words")).alias("a")), "line-words")
     compared = pairs.join(words, "item").join(words.select(F.col("item").alias("other"), F.col("a").alias("b")), "other")
     common = F.size(F.array_intersect("a.words", "b.words"))
