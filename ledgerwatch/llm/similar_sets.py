@@ -145,8 +145,9 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     common = np.zeros((n, n), dtype=np.int64)
     order = np.argsort(element, kind="stable")
     owner, element = owner[order], element[order]
-    width = 8192
-    for start in range(0, int(element[-1]) + 1 if len(element) else 0, width):
+    elements = int(element[-1]) + 1 if len(element) else 0
+    width = max(1, min(8192, elements))  # most groups are small
+    for start in range(0, elements, width):
         a, b = np.searchsorted(element, [start, start + width])
         has = np.zeros((n, width), dtype=np.float32)
         has[owner[a:b], element[a:b] - start] = 1
