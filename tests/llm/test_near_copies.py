@@ -75,3 +75,43 @@ def test_passages_that_move_between_texts_are_found(spark):
     flagged = {r.doc_id for r in found}
     assert {41, 42, 43} <= flagged and not flagged & {0, 1, 2, 40, 50, 51, 52, 53, 54, 55, 56}
     assert {41, 42, 43} <= {r.doc_id for r in found if r.cluster == 40}
+
+
+def _words_left(spark, texts):
+    """The words of each text that no removed passage covers."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {i: bytearray(t.encode()) for i, t in enumerate(texts)}
+    for r in passage_dedup.repeated_passages(documents).collect():
+        left[r.doc_id][r.start:r.end] = b" " * (r.end - r.start)
+    return {i: t.decode().split() for i, t in left.items()}
+
+
+def test_copied_passages_are_removed_whole(spark):
+    import random
+
+    rng = random.Random(5)
+    new = lambda n: sentence(rng, n, 10**9)
+    texts, expected = [], {}
+
+    def add(text, rest):
+        expected[len(texts)] = rest.split()
+        texts.append(text)
+
+    common = new(20)  # stands in all of these passages
+    for i in range(60):
+        size = rng.randrange(22, 70)
+        passage = f"{common} {new(size)}" if i % 2 else new(size)
+        changed = f"{common} {new(51)}".split() if i % 2 else new(51).split()
+        short = new(rng.randrange(5, 22))
+        a, b, c, d = new(30), new(25), new(30), new(25)
+        add(f"{a} {passage} {b}", f"{a} {passage.removeprefix(common) if i > 1 else passage} {b}")
+        add(f"{c} {passage} {d}", f"{c} {d}")
+        e, f = new(30), new(25)
+        add(f"{e} {' '.join(changed)} {f}", f"{e} {' '.join(changed).removeprefix(common)} {f}")
+        changed[rng.randrange(1, 50)] = "changed"
+        g, h = new(30), new(25)
+        add(f"{g} {' '.join(changed)} {h}", f"{g} {h}")
+        add(short, short)
+        add(short, "")
+    left = _words_left(spark, texts)
+    assert {i: (left[i], rest) for i, rest in expected.items() if left[i] != rest} == {}
