@@ -8,6 +8,7 @@ what is connected and never writes all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,36 +43,57 @@ def set_key(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(dtype=np.uint64), mix(shingles + np.uint64(0xD1B54A32D192ED03)).sum(dtype=np.uint64)]).tobytes()
 
 
+def trees_needed(percent: int, depth: int, places: int, missed: float) -> int:
+    """How many trees miss a pair at the threshold with a probability of ``missed`` at most, when large nodes are branched ``depth`` times.
+
+    Of ``places`` signature values a pair shares a binomial number; each branching keeps the pair together on that share of its branches.
+    """
+    two = 100 / percent - 1  # how often a node has a second branch
+    odds = []
+    for equal in range(places + 1):
+        share, lost = equal / places, 0.0
+        for _ in range(depth):
+            apart = 1 - share + share * lost
+            lost = (1 - two) * apart + two * apart * apart
+        odds.append((math.comb(places, equal) * (percent / 100) ** equal * (1 - percent / 100) ** (places - equal), 1 - share + share * lost))
+    trees = 1
+    while sum(p * miss ** trees for p, miss in odds) > missed:
+        trees += 1
+    return trees
+
+
 def bounded_groups(members: DataFrame, signatures: DataFrame, branching: float, limit: int = GROUP_LIMIT,
-                   max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Split groups until none exceeds ``limit``; groups of one are dropped.
+                   max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame, int]:
+    """Split groups until none exceeds ``limit``. Returns the groups, the items that were in a group too large, and the levels of branching.
 
-    ``members`` has ``group`` (long) and ``item``; ``signatures`` has ``item`` and ``signature`` (array of int). A group that is
+    ``members`` has ``group`` (long), ``item`` and ``known``, the linked part that the item is known to belong to; groups within one part
+    are dropped. ``signatures`` has ``item`` and ``signature`` (array of int). A group that is
     too large picks one or two places of the signature, ``branching`` on average, and each member moves on to
     the group of its value there. Groups still too large after ``max_depth`` levels hold almost equal sets; they are cut into
     blocks that all contain the group's smallest item, so members stay connected through it.
     """
     width = F.size("signature")
-    finished = None
+    finished = crowded = None
     for depth in range(max_depth + 1):
-        sizes = members.groupBy("group").agg(F.count("*").alias("_size")).where("_size > 1")
-        sized = written(members.join(sizes, "group"), "groups")
-        small = sized.where(F.col("_size") <= limit).select("group", "item")
+        sizes = members.groupBy("group").agg(F.count("*").alias("_size"), F.min("known").alias("_low"), F.max("known").alias("_high")).where("_low != _high")
+        sized = written(members.join(sizes.select("group", "_size"), "group"), "groups")
+        small = sized.where(F.col("_size") <= limit).select("group", "item", "known")
         finished = small if finished is None else finished.unionByName(small)
         large = sized.where(F.col("_size") > limit)
+        crowded = large.select("item").distinct() if crowded is None else crowded
         if large.isEmpty():
-            return finished
+            return finished, crowded, depth
         if depth == max_depth:
             blocks = F.ceil(F.col("_size") / (limit - 1)).cast("int")
             block = lambda b: F.xxhash64("group", b)
-            heads = large.groupBy("group", "_size").agg(F.min("item").alias("_first"))
-            rest = large.join(heads.select("group", "_first"), "group").where("item != _first").select(block(F.pmod(F.xxhash64("item"), blocks).cast("int")).alias("group"), "item")
-            heads = heads.select(F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"), "group", F.col("_first").alias("item"))
-            return finished.unionByName(rest).unionByName(heads.select(block(F.col("_block")).alias("group"), "item"))
+            heads = large.groupBy("group", "_size").agg(F.min(F.struct("item", "known")).alias("_first"))
+            rest = large.join(heads.select("group", "_first"), "group").where("item != _first.item").select(block(F.pmod(F.xxhash64("item"), blocks).cast("int")).alias("group"), "item", "known")
+            heads = heads.select(F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"), "group", "_first.*")
+            return finished.unionByName(rest).unionByName(heads.select(block(F.col("_block")).alias("group"), "item", "known")), crowded, depth
         branches = F.when(F.pmod(F.xxhash64("group", F.lit(-1)), F.lit(1000)) < int(1000 * (branching - 1)), 2).otherwise(1)
         branched = large.join(signatures, "item").withColumn("_branch", F.explode(F.sequence(F.lit(1), branches)))
         place = F.pmod(F.xxhash64("group", "_branch"), width).cast("int")
-        members = branched.select(F.xxhash64("group", "_branch", F.get("signature", place)).alias("group"), "item")
+        members = branched.select(F.xxhash64("group", "_branch", F.get("signature", place)).alias("group"), "item", "known")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -119,7 +141,8 @@ def _parts(linked: np.ndarray) -> np.ndarray:
 def likely_groups(groups: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
     """Keep only members whose signature resembles that of another member by at least ``least``.
 
-    Groups are renamed by their members, so trees that found the same documents send them on once.
+    Groups are renamed by their members, so trees that found the same documents send them on once. Members that are all
+    ``known`` to be linked are dropped.
     """
     def work(table: pa.Table) -> pa.RecordBatch | None:
         items = table["item"].to_numpy()
@@ -129,7 +152,11 @@ def likely_groups(groups: DataFrame, signatures: DataFrame, least: float) -> Dat
         _, label, count = np.unique(label, return_inverse=True, return_counts=True)
         name = np.zeros(len(count), dtype=np.uint64)
         np.add.at(name, label, mix(items.astype(np.uint64) + np.uint64(1)))
-        kept = count[label] > 1
+        known = table["known"].to_numpy()
+        low, high = np.full(len(count), known.max()), np.full(len(count), known.min())
+        np.minimum.at(low, label, known)
+        np.maximum.at(high, label, known)
+        kept = (low < high)[label]
         return pa.RecordBatch.from_arrays([pa.array(name[label][kept].view(np.int64)), pa.array(items[kept])], names=["group", "item"])
 
     return by_group(groups.join(signatures, "item"), work, "group long, item long").distinct()

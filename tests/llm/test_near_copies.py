@@ -38,15 +38,36 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_large_groups_of_equal_signatures_are_cut_but_stay_connected(spark):
-    members = spark.range(50).selectExpr("7L AS group", "id AS item")
+    members = spark.range(50).selectExpr("7L AS group", "id AS item", "id AS known")
     signatures = spark.range(50).selectExpr("id AS item", "array(1, 1, 1) AS signature")
     groups = defaultdict(set)
-    for r in similar_sets.bounded_groups(members, signatures, 1.0, limit=10).collect():
+    for r in similar_sets.bounded_groups(members, signatures, 1.0, limit=10)[0].collect():
         groups[r.group].add(r.item)
     assert max(map(len, groups.values())) <= 20
     assert set.union(*groups.values()) == set(range(50)) and set.intersection(*groups.values()) == {0}
 
 
+def test_near_copies_among_thousands_of_texts_with_a_shared_passage(spark):
+    import random
+
+    rng = random.Random(11)
+    shared = sentence(rng, 170)
+    texts = [f"{shared} {sentence(rng, 34, 10**9)}" for _ in range(2400)]
+    for i in range(600):  # 85.2 percent of the shingles stay
+        texts.append(" ".join([*texts[i].split()[:-16], sentence(rng, 16, 10**9)]))
+    # Texts that share nothing but the passage are far below the threshold; all others are compared.
+    sets, holders = [_shingles(t) for t in texts], defaultdict(list)
+    for i, shingles in enumerate(sets):
+        for s in shingles - _shingles(shared):
+            holders[s].append(i)
+    pairs = {(a, b) for ids in holders.values() for a in ids for b in ids if a < b}
+    expected = {b: a for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert len(expected) == 600
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(documents, near_duplicates.NearDuplicateConfig(percent=85)).where("doc_id != component_id")
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
 def test_components_follow_long_chains(spark):
     links = spark.range(1, 40).selectExpr("id AS item", "id - 1 AS other").unionByName(spark.createDataFrame([(100, 101)], "item long, other long"))
     found = {r.item: r.component for r in similar_sets.components(links).collect()}
