@@ -5,8 +5,8 @@ must share a word among the first few of that order (the prefix). Lines are join
 lines, the places of the shared word and a 64-bit summary of each set rule out most pairs within the join, before the full sets
 are compared by their Jaccard similarity. A line is removed when an earlier line equals or resembles it.
 
-Edge cases: lines with fewer than ``min_words`` different words always stay, so headings and list marks do not vanish;
-NULL and empty texts have no lines to remove; rows that repeat both id and text count as one document; earlier means
+Edge cases: lines with fewer than ``min_words`` different words are removed only when an earlier line has the same words in the same
+order, as menus and link texts do; lines without a word, such as blank ones and rules, always stay; NULL and empty texts have no lines to remove; rows that repeat both id and text count as one document; earlier means
 smaller id, then earlier in the text, with NULL ids first.
 """
 
@@ -78,12 +78,15 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_
     frequencies = _frequency_table(documents, text)
 
     def summary(codes: Column) -> Column:
-        prefix = F.slice(codes, 1, F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + 1)
-        return F.struct(F.xxhash64(codes).alias("item"), F.size(codes).alias("size"), _parities(codes).alias("parities"), prefix.alias("prefix"))
+        # Short lines have no prefix, so they are never joined with lines that only resemble them.
+        short = F.size(codes) < min_words
+        prefix = F.slice(codes, 1, F.when(short, 0).otherwise(F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + 1))
+        in_order = F.xxhash64(F.lit("in order"), F.array_remove(_words(F.col("content")), ""))
+        return F.struct(F.when(short, in_order).otherwise(F.xxhash64(codes)).alias("item"), F.size(codes).alias("size"), _parities(codes).alias("parities"), prefix.alias("prefix"))
 
     sets = lines.select("doc_id", "row", "line", bound(_line_set(F.col("content"), frequencies), summary).alias("s"))
     # Taken apart and filtered only on reading: before, each use of a field would make Spark compute the set again.
-    sets = written(sets, "line-sets").select("doc_id", "row", "line", "s.*").where(F.col("size") >= min_words)
+    sets = written(sets, "line-sets").select("doc_id", "row", "line", "s.*").where("size > 0")
     # Equal sets are one row from here on, however often the line occurs.
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
     classes = written(sets.groupBy("item", "size", "parities", "prefix").agg(first), "line-classes")

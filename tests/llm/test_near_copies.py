@@ -81,12 +81,12 @@ def test_lines_that_resemble_an_earlier_line_are_removed(spark):
     lines = [sentence(rng, 20) for _ in range(30)]
     near = lines[0].split()
     near[4] = "changed"
-    texts = ["\n".join(lines[:10] + ["one two"]), "\n".join([*lines[10:20], " ".join(near), "one two", lines[5].upper()]), None, "", "\n".join(lines[20:])]
+    texts = ["\n".join(lines[:10] + ["one two"]), "\n".join([*lines[10:20], " ".join(near), "one two", "two one", "--", "--", lines[5].upper()]), None, "", "\n".join(lines[20:])]
     documents = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, line int")
     removed = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(documents).collect()}
-    assert removed == {(1, 10), (1, 12)}
+    assert removed == {(1, 10), (1, 11), (1, 15)}
     cleaned = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents).collect()}
-    assert cleaned == {**dict(enumerate(texts)), 1: "\n".join([*lines[10:20], "one two"])}
+    assert cleaned == {**dict(enumerate(texts)), 1: "\n".join([*lines[10:20], "two one", "--", "--"])}
     assert line_dedup.repeated_lines(documents.limit(0)).count() == 0
 
 
