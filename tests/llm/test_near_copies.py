@@ -136,3 +136,19 @@ def test_copied_passages_are_removed_whole(spark):
         add(short, "")
     left = _words_left(spark, texts)
     assert {i: (left[i], rest) for i, rest in expected.items() if left[i] != rest} == {}
+
+
+def test_near_copies_are_found_among_many_passages_with_one_frequent_phrase(spark):
+    import random
+
+    rng = random.Random(8)
+    new = lambda n: sentence(rng, n, 10**9)
+    phrase = new(20)
+    passages = [f"{phrase} {new(40)}" for _ in range(1500)]
+    copies = []
+    for passage in passages[:300]:
+        words = passage.split()
+        words[rng.randrange(22, 59)] = "changed"
+        copies.append(" ".join(words))
+    left = _words_left(spark, [f"{new(10)} {p} {new(10)}" for p in passages + copies])
+    assert {len(left[i]) for i in range(1, 1500)} == {60} and {len(left[i]) for i in range(1500, 1800)} == {20}
