@@ -21,11 +21,12 @@ import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwatch.llm.tables import shuffle_partitions, written
+from ledgerwatch.llm.places import places_in_groups
+from ledgerwatch.llm.tables import written
 
 FANOUT = 8
 RUN_LEVELS = 3
@@ -143,22 +144,6 @@ def _witnesses(nodes: DataFrame, last: bool = False) -> DataFrame:
     return runs.join(above, ["tree", "place"]).mapInArrow(_extend, schema)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add ``place``, the number of earlier rows of the same ``group`` in the order of ``order`` and ``digest``.
-
-    Every range of rows is numbered by itself, so a group that holds most rows is spread like any other.
-    """
-    order = ["order", "digest"]
-    ranged = written(rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "group", *order).withColumn("range", F.spark_partition_id()), "manifest-leaves")
-    counts = ranged.groupBy("range", "group").agg(F.count("*").alias("size"))
-    earlier = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(F.col("range").alias("_range"), F.col("group").alias("_group"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("range", "group").orderBy(*order)
-    return ranged.withColumn("inner", F.row_number().over(inside) - 1) \
-        .join(starts, (F.col("range") == F.col("_range")) & F.col("group").eqNullSafe(F.col("_group"))) \
-        .withColumn("place", F.col("start") + F.col("inner")).drop("range", "_range", "_group", "start", "inner")
-
-
 def with_witnesses(rows: DataFrame, group: Column, order: Column, digest: Column) -> DataFrame:
     """Add ``leaf`` (the row's digest), ``subroot`` (root of its group), ``root`` and ``witness``.
 
@@ -167,8 +152,8 @@ def with_witnesses(rows: DataFrame, group: Column, order: Column, digest: Column
     """
     added = ["leaf", "subroot", "root", "witness"]
     leaves = rows.select(F.struct(*[c for c in rows.columns if c not in added]).alias("row"), group.alias("group"), order.alias("order"), digest.alias("digest"))
-    placed = _numbered(leaves)
-    names = placed.where("place = 0").select(F.lit(0).alias("group"), F.col("group").alias("order"), F.lit("").alias("digest"))
-    trees = _numbered(names).select(F.col("order").alias("name"), F.col("place").alias("tree"))
+    placed = places_in_groups(leaves, "group", ["order", "digest"])
+    names = placed.where("place = 0").select(F.lit(0).alias("group"), F.col("group").alias("order"))
+    trees = places_in_groups(names, "group", ["order"]).select(F.col("order").alias("name"), F.col("place").alias("tree"))
     nodes = placed.join(trees, F.col("group").eqNullSafe(F.col("name"))).select("tree", "place", "digest", "row")
     return _witnesses(nodes).select("row.*", F.col("digest").alias("leaf"), "subroot", "root", "witness")
