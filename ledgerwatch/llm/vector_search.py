@@ -109,7 +109,6 @@ def _reach(query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
     return np.nan_to_num(query * candidate, nan=np.inf) * (1 + 1e-9) + 1e-3
 
 
-@np.errstate(over="ignore", invalid="ignore")
 def _best_in_block(queries: list[np.ndarray], own: np.ndarray, bar: np.ndarray, block: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (query, candidate, score) of one block that may be among the k best.
 
@@ -159,6 +158,7 @@ def _search(batches: Iterator[pa.RecordBatch], queries: list[tuple], k: int) ->
     starts = sorted(range(0, width, SLICE_DIMENSIONS), key=lambda d: -float(np.abs(matrix[d:d + SLICE_DIMENSIONS]).sum()))
     blocks, places = np.array([q[0] for q in queries]), np.array([q[1] for q in queries])
     best = [(np.zeros(0, np.int64),) * 3 for _ in range(0, len(queries), QUERY_BATCH)]  # query, id, score
+    np.seterr(over="ignore", invalid="ignore")  # infinite bounds are meant to be; they rule nothing out
     for row in (row for batch in batches for row in batch.to_pylist()):
         ids = np.frombuffer(row["ids"], np.int64)
         if not len(ids):
