@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import GraphConfig, ModelConfig
 from ledgerwatch.operators import (compliance, distributions, evaluation, features, graph, merchants, metrics,
                                    models, monitoring, narratives, quality, reports, requests, rules, scoring,
-                                   similarity)
+                                   similarity, trees)
 from ledgerwatch.functions.quantiles import exact_percentiles
 from ledgerwatch.plans import analyst_sql
 from ledgerwatch.session import job_dir
@@ -749,22 +749,52 @@ def run_autoencoder_scores(spark, data_dir, cfg: ModelConfig = ModelConfig()):
                     F.coalesce((F.col("recon_error") > F.col("_th")).cast("int"), F.lit(0)).alias("ae_flag"))
 
 
-def _logistic_explained(spark, data_dir, cfg: ModelConfig = ModelConfig()):
+def explained_payments(spark, data_dir, cfg: ModelConfig = ModelConfig()):
+    """Every payment's score by the boosted trees taken apart, with the model, its inputs and the feature spec."""
     fx, spec = model_inputs(spark, data_dir, cfg)
-    train = fx.where("split = 'train'")
-    scaled = models.standardise_money(fx, train).checkpoint()
-    model = models.fit_logistic(scaled.where("split = 'train'"), spec, cfg)
-    contrib = models.linear_contributions(scaled, model, spec, scaled.where("split = 'train'"))
-    return contrib, spec
+    model = _fit("boosted_trees", fx.where("split = 'train'"), spec, cfg)
+    _save(spark, model, spec, "boosted_trees")
+    forest = trees.collected_trees(trees.boosted_nodes(spark, f"{job_dir(spark, 'models')}/boosted_trees", model))
+    return trees.explained(fx, forest, spec.names, spec.labels), model, fx, spec
+
+
+def _explained_folder(spark, data_dir: str) -> str:
+    return f"{job_dir(spark, 'compliance')}/explained/{_source_key(data_dir)}"
+
+
+def run_explain_tree_scores(spark, data_dir, cfg: ModelConfig = ModelConfig()):
+    """Contributions and reasons of every payment's score; audit records and the ranking of all features are written too."""
+    rows, _, _, _ = explained_payments(spark, data_dir, cfg)
+    folder = _explained_folder(spark, data_dir)
+    rows.write.mode("overwrite").parquet(f"{folder}/scores")
+    rows = spark.read.parquet(f"{folder}/scores")
+    trees.mean_contributions(rows).write.mode("overwrite").parquet(f"{folder}/features")
+    # A raw score r stands for the probability 1 / (1 + exp(-2 r)).
+    chance = 1 / (1 + F.exp(-2 * F.col("raw_score")))
+    decided = _payments(spark, data_dir).select("txn_id", "nameOrig", "nameDest").join(rows.select("txn_id", chance.alias("chance"), "top_reasons"), "txn_id")
+    records = compliance.audit_records(decided.select("txn_id", "nameOrig", "nameDest", (F.col("chance") > 0.5).alias("alert"), (10 * F.col("chance")).alias("risk_score"),
+                                                      F.lit("boosted_trees").alias("model_version")), AUDIT_SALT, decided.withColumnRenamed("top_reasons", "reasons"))
+    compliance.append_audit_log(records, f"{folder}/audit_log")
+    return rows
+
+
+def explained_audit_log(spark, data_dir, start=None, end=None, txn_id=None):
+    """Audit records of the explained scores, each with its three strongest reasons."""
+    return compliance.query_audit_log(spark, f"{_explained_folder(spark, data_dir)}/audit_log", start, end, txn_id)
+
+
+def _contribution_columns(spark, data_dir):
+    rows, _, _, spec = explained_payments(spark, data_dir)
+    return rows.select("txn_id", "raw_score", "base_value", *[F.get("contributions", F.lit(i)).alias(f"shap_{n}") for i, n in enumerate(spec.names)]), spec
 
 
 def run_shap_contributions(spark, data_dir):
-    contrib, _ = _logistic_explained(spark, data_dir)
+    contrib, _ = _contribution_columns(spark, data_dir)
     return contrib
 
 
 def run_top_reasons(spark, data_dir):
-    contrib, spec = _logistic_explained(spark, data_dir)
+    contrib, spec = _contribution_columns(spark, data_dir)
     return models.top_reasons(contrib, spec.names, spec.labels)
 
 

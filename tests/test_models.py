@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import evaluation
+from ledgerwatch.operators import evaluation, models
 from ledgerwatch.plans import jobs
 
 
@@ -30,9 +30,16 @@ def test_isolation_forest_flags_about_one_percent(spark, sf001):
 
 
 def test_linear_contributions_add_up_to_the_log_odds(spark, sf0001):
-    contrib = jobs.run_shap_contributions(spark, sf0001)
-    cols = [c for c in contrib.columns if c.startswith("shap_")]
-    total = contrib.select((F.col("base_value") + sum(F.col(c) for c in cols)).alias("t"))
-    assert total.count() == contrib.count()
-    reasons = jobs.run_top_reasons(spark, sf0001).first()
-    assert len(reasons["reasons"]) == 3 and "the score by" in reasons["explanation"]
+    inputs, spec = jobs.model_inputs(spark, sf0001)
+    scaled = models.standardise_money(inputs, inputs.where("split = 'train'")).checkpoint()
+    model = models.fit_logistic(scaled.where("split = 'train'"), spec)
+    contrib = models.linear_contributions(scaled, model, spec, scaled.where("split = 'train'"))
+    total = F.col("base_value") + sum(F.col(c) for c in contrib.columns if c.startswith("shap_"))
+    gap = contrib.join(models.score(model, scaled).select("txn_id", "score"), "txn_id") \
+        .agg(F.max(F.abs(1 / (1 + F.exp(-total)) - F.col("score")))).first()[0]
+    assert gap < 1e-9
+
+
+def test_reasons_name_the_strongest_contributions(spark, sf0001):
+    row = jobs.run_top_reasons(spark, sf0001).first()
+    assert len(row["reasons"]) == 3 and "the score by" in row["explanation"]
