@@ -117,6 +117,13 @@ class ModelConfig:
     # Each tree node keeps at least this share of the (class-weighted) training weight, so a
     # heavily weighted fraud row cannot get a leaf of its own; it is a fraction, so it scales.
     gbt_min_weight_fraction: float = 0.02
+    # Boosted trees that grow where the loss falls most instead of level by level.
+    leafwise_trees: int = 100
+    leafwise_leaves: int = 31
+    leafwise_step: float = 0.05
+    leafwise_bins: int = 64
+    leafwise_min_rows: int = 20
+    leafwise_min_weight_fraction: float = 0.005
     rf_trees: int = 100
     rf_depth: int = 10
     lr_max_iter: int = 1000

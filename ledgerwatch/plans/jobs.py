@@ -10,12 +10,15 @@ produce several tables return their headline table; the operator functions in
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.config import GraphConfig, ModelConfig
-from ledgerwatch.operators import (compliance, distributions, evaluation, features, graph, merchants, metrics,
+from ledgerwatch.operators import (compliance, distributions, evaluation, features, graph, leafwise, merchants, metrics,
                                    models, monitoring, narratives, quality, reports, requests, rules, scoring,
                                    similarity, trees)
 from ledgerwatch.functions.quantiles import exact_percentiles
@@ -705,6 +708,60 @@ def run_ensemble_scores(spark, data_dir, cfg: ModelConfig = ModelConfig()):
     return out.select("txn_id", ml.alias("ml_score"), (ml > 0.5).cast("int").alias("ml_flag"))
 
 
+MODEL_KINDS = {"boosted_depth_6": "boosted_trees", "random_forest": "random_forest"}
+
+
+def _candidate_settings(cfg: ModelConfig) -> dict[str, dict]:
+    return {
+        "boosted_depth_6": {"trees": cfg.gbt_trees, "depth": cfg.gbt_depth, "rate": cfg.gbt_step, "seed": cfg.seed},
+        "random_forest": {"trees": cfg.rf_trees, "depth": cfg.rf_depth, "seed": cfg.seed},
+        "boosted_31_leaves": {"trees": cfg.leafwise_trees, "leaves": cfg.leafwise_leaves, "rate": cfg.leafwise_step, "seed": cfg.seed},
+    }
+
+
+def _current_model_folder(spark, data_dir: str) -> str:
+    return f"{job_dir(spark, 'models')}/current/{_source_key(data_dir)}"
+
+
+def run_select_best_model(spark, data_dir, cfg: ModelConfig = ModelConfig()):
+    """Train three tree models, measure all on the held-out payments and keep the best as the current model."""
+    fx, spec = model_inputs(spark, data_dir, cfg)
+    train, test = fx.where("split = 'train'"), fx.where("split = 'test'")
+    fitted = {name: _fit(kind, train, spec, cfg) for name, kind in MODEL_KINDS.items()}
+    fitted["boosted_31_leaves"] = leafwise.fit_leafwise(models.class_weights(train), spec.names, cfg)
+    scored = None
+    for name, model in fitted.items():
+        rows = leafwise.score(model, test, spec.names) if isinstance(model, list) else models.score(model, test)
+        rows = rows.select(F.lit(name).alias("model"), F.col("isFraud").alias("label"), "prediction", "score")
+        scored = rows if scored is None else scored.unionByName(rows)
+    scored = scored.checkpoint()
+    auc = evaluation.auc_with_default(scored, ["model"])
+    metrics = evaluation.classifier_metrics(scored, ["model"]).join(auc, "model", "left").select("model", "precision", "recall", "f1", "auc").collect()  # three rows
+    best = min(metrics, key=lambda m: (m["auc"] is None, -(m["auc"] or 0.0), m["model"]))["model"]
+    folder, settings = f"{_current_model_folder(spark, data_dir)}/{uuid.uuid4().hex}", _candidate_settings(cfg)
+    if isinstance(fitted[best], list):
+        trees.node_table(spark, fitted[best]).write.parquet(f"{folder}/model")
+    else:
+        fitted[best].write().save(f"{folder}/model")
+    rows = [(m["model"], m["precision"], m["recall"], m["f1"], m["auc"], int(m["model"] == best)) for m in metrics]
+    result = spark.createDataFrame(rows, "model string, precision double, recall double, f1 double, auc double, selected int")
+    kept = spark.createDataFrame([(k, json.dumps(v), spec.numeric, spec.types, spec.extras, folder) for k, v in settings.items()],
+                                 "model string, settings string, numeric array<string>, types array<string>, extras array<string>, folder string")
+    # Written last: a reader always finds a complete model behind the newest entry.
+    result.join(kept, "model").withColumn("trained_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{_current_model_folder(spark, data_dir)}/history")
+    return result
+
+
+def score_with_current_model(spark, data_dir, payments: DataFrame) -> DataFrame:
+    """Probability and prediction of the model that ``run_select_best_model`` last kept for this input."""
+    history = spark.read.parquet(f"{_current_model_folder(spark, data_dir)}/history")
+    last = history.where("selected = 1").orderBy(F.desc("trained_at")).first()
+    rows, spec = models.feature_frame(payments, last["types"], last["extras"])
+    if last["model"] in MODEL_KINDS:
+        return models.score(PipelineModel.load(f"{last['folder']}/model"), rows).select("txn_id", "isFraud", "score", "prediction")
+    return leafwise.score(trees.collected_trees(spark.read.parquet(f"{last['folder']}/model")), rows, spec.names)
+
+
 def run_feature_importance(spark, data_dir):
     _, spec, fitted = _trained_pair(spark, data_dir)
     rows = []
