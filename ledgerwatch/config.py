@@ -52,9 +52,6 @@ class GraphConfig:
     fan_threshold: int = 10
     min_top_central: int = 100
     central_fraction_divisor: int = 10
-    # Raise rather than truncate when path enumeration grows past this many rows.
-    path_budget: int = 50_000_000
-    community_rounds: int = 20
 
 
 @dataclass(frozen=True)

@@ -876,19 +876,14 @@ def run_neighbour_fraud_context(spark, data_dir):
 
 
 def run_context_adjusted_score(spark, data_dir, k: int = 20):
-    """Scored payments' risk moved by the fraud rate of their most similar labelled payments.
-
-    Queries are the scored payments, candidates the labelled payments of the first
-    half of the month (the history), both embedded from their descriptions.
-    """
+    """Scored payments' risk moved by the fraud rate of the most similar labelled payments that arrived before them."""
     p = _payments(spark, data_dir)
     scored = scoring.scored_payments(p, read_predictions(spark, data_dir)).select("txn_id", "risk_score")
-    emb = similarity.embed_transactions(p).checkpoint()
-    vec = similarity.usable_vectors(emb.withColumnRenamed("txn_id", "vec_id"))
-    hist_ids = p.where((F.col("step") < 360) & F.col("isFraud").isNotNull()).select(F.col("txn_id").alias("id"))
-    cands = vec.join(hist_ids, "id", "left_semi")
+    emb = similarity.embed_transactions(p).select(F.col("txn_id").alias("vec_id"), "embedding", "label").checkpoint()
+    vec = similarity.usable_vectors(emb)
     queries = vec.join(scored.select(F.col("txn_id").alias("id")), "id", "left_semi")
-    nb = similarity.knn(queries, cands, k)
+    # Ids rise with arrival, so a smaller id is an earlier payment.
+    nb = similarity.earlier_neighbours(queries, vec.where(F.col("label").isNotNull()), k)
     ctx = similarity.neighbour_fraud_context(nb, fraud_label=1)
     return similarity.context_adjusted_score(scored, ctx)
 
