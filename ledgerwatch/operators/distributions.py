@@ -11,8 +11,11 @@ from ledgerwatch.config import NUMERIC_COLUMNS
 from ledgerwatch.functions.quantiles import exact_percentiles
 
 
-def _bins(values: DataFrame, variable: str, x, n_bins: int, log: bool) -> DataFrame:
-    """Equal-width bins of x between its min and max (closed left, last also right), per isFraud."""
+def _bins(values: DataFrame, variable: str, x, n_bins: int, log: bool, labels: DataFrame | None = None) -> DataFrame:
+    """Equal-width bins of x between its min and max (closed left, last also right), per isFraud.
+
+    Bins are listed for the labels that occur, or for all ``labels`` given.
+    """
     v = values.withColumn("_x", F.log10(x) if log else x.cast("double"))
     rng = v.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / n_bins
@@ -20,7 +23,7 @@ def _bins(values: DataFrame, variable: str, x, n_bins: int, log: bool) -> DataFr
         F.least(F.lit(n_bins - 1), F.floor((F.col("_x") - F.col("_lo")) / width)).cast("int"))
     counts = v.crossJoin(F.broadcast(rng)).withColumn("bin", b.cast("int")) \
         .groupBy("bin", "isFraud").agg(F.count(F.lit(1)).alias("count"))
-    labels = values.select("isFraud").distinct()
+    labels = labels or values.select("isFraud").distinct()
     grid = rng.select("_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin")).crossJoin(labels)
     edge = (lambda i: F.pow(F.lit(10.0), F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / n_bins)) if log else \
         (lambda i: F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / n_bins)
@@ -37,6 +40,15 @@ def histograms(payments: DataFrame, amount_bins: int = 50, step_bins: int = 30)
     return amt.unionByName(stp)
 
 
+def risk_histograms(payments: DataFrame, scored: DataFrame, bins: int = 50) -> DataFrame:
+    """Histograms of what left the sender's balance and of the risk score, for both fraud labels."""
+    labels = payments.sparkSession.createDataFrame([(0,), (1,)], "isFraud int")
+    change = payments.where(F.col("isFraud").isNotNull()).withColumn("change", F.col("oldbalanceOrg") - F.col("newbalanceOrig")).where("change > 0")
+    risk = scored.where(F.col("isFraud").isNotNull() & F.col("risk_score").isNotNull())
+    return _bins(change, "balance_change", F.col("change"), bins, True, labels).unionByName(_bins(risk, "risk_score", F.col("risk_score"), bins, False, labels)) \
+        .where(F.col("lower").isNotNull())
+
+
 def amount_box_stats(payments: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of amount per (type, isFraud)."""
     rows = payments.where(F.col("amount").isNotNull() & F.col("isFraud").isNotNull()).select("type", "isFraud", "amount")

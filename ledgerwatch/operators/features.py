@@ -98,6 +98,11 @@ ROLLING_COLUMNS = ("cnt_1h", "sum_1h", "avg_1h", "max_1h", "cnt_24h", "sum_24h",
                    "cnt_168h", "sum_168h", "dest_168h")
 
 
+def merged_squares(parts, mean):
+    """Sum of squared deviations from ``mean`` over parts with their own count, mean and squared deviations."""
+    return F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["_m2"] + p["_n"] * (p["_mu"] - mean) * (p["_mu"] - mean))
+
+
 def rolling_features(silver_df: DataFrame, exact_distinct: bool = True) -> DataFrame:
     """Per-sender range windows over steps [s - W, s] for W = 1, 24 and 168 (same-step rows included).
 
@@ -105,22 +110,24 @@ def rolling_features(silver_df: DataFrame, exact_distinct: bool = True) -> DataF
     per-step mean and squared deviations, and the set of receivers. The range
     windows then run over these per-step rows, so a busy sender contributes at
     most one row per hour step to its window partition, and the results are joined
-    back to the payments on (sender, step). The sample standard deviation is
-    recombined exactly from the per-step counts, means and squared deviations.
+    back to the payments on (sender, step). The sample standard deviation is merged
+    from the per-step counts, means and squared deviations around the window's mean,
+    so large but similar amounts keep their small spread.
     Distinct receivers over 168 steps are counted exactly by ``distinct_receivers``;
     ``exact_distinct=False`` counts them with a HyperLogLog sketch union instead.
     """
     rows = silver_df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
     a = F.col("amount")
     per = rows.groupBy("nameOrig", "step").agg(
-        F.count(F.lit(1)).alias("_c"), F.count(a).alias("_n"), F.sum(a).alias("_s"), F.max(a).alias("_mx"),
+        F.count(F.lit(1)).alias("_c"), F.count(a).alias("_n"), F.sum(a).alias("_s"), F.max(a).alias("_mx"), F.min(a).alias("_mn"),
         F.avg(a).alias("_mu"), (F.var_pop(a) * F.count(a)).alias("_m2"),
         *([] if exact_distinct else [F.hll_sketch_agg("nameDest").alias("_d")]))
     base = Window.partitionBy("nameOrig").orderBy("step")
     w1, w24, w168 = (base.rangeBetween(-1, 0), base.rangeBetween(-24, 0), base.rangeBetween(-168, 0))
     n24 = F.sum("_n").over(w24)
-    mean_part = F.sum(F.col("_n") * F.col("_mu")).over(w24)
-    m2 = F.sum("_m2").over(w24) + F.sum(F.col("_n") * F.col("_mu") * F.col("_mu")).over(w24) - mean_part * mean_part / n24
+    # At most 25 steps; NULL where a step has no amounts, which the list leaves out.
+    steps = F.collect_list(F.when(F.col("_n") > 0, F.struct("_n", "_mu", "_m2"))).over(w24)
+    mean24 = F.sum("_s").over(w24) / n24
     dest = [] if exact_distinct else [
         F.hll_sketch_estimate(F.hll_union_agg("_d", True).over(w168)).cast("long").alias("dest_168h")]
     windowed = per.select(
@@ -129,7 +136,7 @@ def rolling_features(silver_df: DataFrame, exact_distinct: bool = True) -> DataF
         (F.sum("_s").over(w1) / F.sum("_n").over(w1)).alias("avg_1h"), F.max("_mx").over(w1).alias("max_1h"),
         F.sum("_c").over(w24).alias("cnt_24h"), F.sum("_s").over(w24).alias("sum_24h"),
         (F.sum("_s").over(w24) / n24).alias("avg_24h"),
-        F.when(n24 >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n24 - 1))).alias("std_24h"),
+        F.when(n24 >= 2, F.when(F.max("_mx").over(w24) == F.min("_mn").over(w24), 0.0).otherwise(F.sqrt(merged_squares(steps, mean24) / (n24 - 1)))).alias("std_24h"),
         F.sum("_c").over(w168).alias("cnt_168h"), F.sum("_s").over(w168).alias("sum_168h"), *dest)
     if exact_distinct:
         windowed = windowed.join(distinct_receivers(rows, 168), ["nameOrig", "step"], "left") \

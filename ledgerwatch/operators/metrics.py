@@ -50,7 +50,7 @@ def _day_rows(scored: DataFrame) -> DataFrame:
 
 
 def volume_trends(scored: DataFrame, frequency: str = "day") -> DataFrame:
-    """Per day (or week ending Sunday) from first to last period, empty periods as zeros.
+    """Per hour, day, week ending Sunday or month from first to last period, empty periods as zeros.
 
     The calendar spine is a ``sequence`` between the first and last period,
     exploded on the executors; it has one row per period.
@@ -62,6 +62,12 @@ def volume_trends(scored: DataFrame, frequency: str = "day") -> DataFrame:
     elif frequency == "week":
         rows = rows.withColumn("period", F.next_day(F.date_sub(F.col("day"), 1), "SUN"))
         stride = F.expr("INTERVAL 7 DAY")
+    elif frequency == "hour":
+        rows = rows.withColumn("period", step_timestamp(F.col("step")))
+        stride = F.expr("INTERVAL 1 HOUR")
+    elif frequency == "month":
+        rows = rows.withColumn("period", F.trunc("day", "month"))
+        stride = F.expr("INTERVAL 1 MONTH")
     else:
         raise ValueError(f"unknown frequency: {frequency}")
     per = rows.groupBy("period").agg(
@@ -70,9 +76,9 @@ def volume_trends(scored: DataFrame, frequency: str = "day") -> DataFrame:
     bounds = per.agg(F.min("period").alias("_lo"), F.max("period").alias("_hi"))
     spine = bounds.select(F.explode(F.sequence("_lo", "_hi", stride)).alias("period"))
     j = spine.join(per, "period", "left")
-    label = "day" if frequency == "day" else "week_end"
+    label = {"day": "day", "week": "week_end", "hour": "hour", "month": "month_end"}[frequency]
     return j.select(
-        F.col("period").alias(label),
+        (F.last_day("period") if frequency == "month" else F.col("period")).alias(label),
         F.coalesce(F.col("transaction_count"), F.lit(0)).cast("long").alias("transaction_count"),
         F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("total_amount"),
         F.coalesce(F.col("avg_amount"), F.lit(0.0)).alias("avg_amount"),
@@ -81,6 +87,13 @@ def volume_trends(scored: DataFrame, frequency: str = "day") -> DataFrame:
     )
 
 
+def hourly_monthly_trends(scored: DataFrame) -> DataFrame:
+    """Volume trends per hour and per month in one table; a month is named by the start of its last day."""
+    hours = volume_trends(scored, "hour").withColumnRenamed("hour", "period")
+    months = volume_trends(scored, "month").withColumn("period", F.timestamp_seconds(F.unix_date("month_end").cast("long") * 86_400)).drop("month_end")
+    return hours.select(F.lit("hour").alias("frequency"), "period", *hours.columns[1:]).unionByName(months.withColumn("frequency", F.lit("month")))
+
+
 def user_patterns(scored: DataFrame) -> DataFrame:
     """Per sender: counts, amounts, modal type (smallest on tie) and high-risk share, busiest first."""
     per = scored.where(F.col("nameOrig").isNotNull()).groupBy("nameOrig").agg(

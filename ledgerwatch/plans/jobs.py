@@ -408,6 +408,10 @@ def run_volume_trends(spark, data_dir):
     return metrics.volume_trends(_scored(spark, data_dir), "day")
 
 
+def run_hourly_monthly_trends(spark, data_dir):
+    return metrics.hourly_monthly_trends(_scored(spark, data_dir))
+
+
 def run_user_patterns(spark, data_dir):
     return metrics.user_patterns(_scored(spark, data_dir))
 
@@ -493,6 +497,10 @@ def run_merchant_benchmark(spark, data_dir):
     return merchants.merchant_benchmark(merchants.merchant_profiles(_scored(spark, data_dir)))
 
 
+def run_onboarding_checks(spark, data_dir):
+    return merchants.onboarding_checks(read_table(spark, data_dir, "merchant_applications"))
+
+
 def run_onboarding_assessment(spark, data_dir):
     return merchants.onboarding_assessment(read_table(spark, data_dir, "merchant_applications"))
 
@@ -550,6 +558,10 @@ def run_histograms(spark, data_dir):
     return distributions.histograms(_payments(spark, data_dir))
 
 
+def run_risk_histograms(spark, data_dir):
+    return distributions.risk_histograms(_payments(spark, data_dir), _scored(spark, data_dir))
+
+
 def run_amount_box_stats(spark, data_dir):
     return distributions.amount_box_stats(_payments(spark, data_dir))
 
@@ -693,7 +705,7 @@ def run_ensemble_scores(spark, data_dir, cfg: ModelConfig = ModelConfig()):
     fx, spec = model_inputs(spark, data_dir, cfg)
     stats = fx.agg(F.count_if(F.col("isFraud") == 1).alias("pos"), F.count_if(F.col("isFraud") == 0).alias("neg")).first()
     if stats["pos"] < 2 or stats["neg"] < 2:
-        ifo = models.isolation_forest(fx, spec.names, cfg)
+        ifo = models.isolation_forest(fx, spec.numeric + spec.type_columns, cfg)
         return ifo.select("txn_id", F.col("anomaly_score").alias("ml_score"), "ml_flag")
     train = fx.where("split = 'train'")
     out = fx.select("txn_id")

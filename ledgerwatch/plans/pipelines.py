@@ -63,12 +63,14 @@ def detection_pipeline(payments: DataFrame, watchlist: DataFrame | None, out_dir
     combined = capped.select("txn_id", "step", "type", "amount", "nameOrig", "nameDest", "isFraud") \
         .join(fused, "txn_id")
     combined = layers.write_layer(combined, f"{out_dir}/combined_results", table="combined_results_detection")
+    # Payments that the models learnt from would flatter them.
     evaluated = evaluation.evaluate_detectors(
-        combined.where(F.col("isFraud").isNotNull()).withColumn("label", F.col("isFraud"))
+        combined.join(train_ids, "txn_id", "left_anti").where(F.col("isFraud").isNotNull()).withColumn("label", F.col("isFraud"))
         .withColumnRenamed("ml_score", "ml_risk_score"))
     stats = scoring.detection_statistics(combined)
     alerts = scoring.alert_report(combined.where("high_risk_flag = 1")
                                   .withColumn("alert", F.lit(1)).withColumn("risk_score", F.col("final_risk_score")))
+    alerts = layers.write_layer(alerts, f"{out_dir}/alerts")
     return {"combined": combined, "evaluation": evaluated, "statistics": stats, "alerts": alerts}
 
 
@@ -90,8 +92,9 @@ def run_layered_daily_job(spark: SparkSession, data_dir: str, cfg: ModelConfig =
     labelled = feats.where(F.col("isFraud").isNotNull())
     split = features.stratified_split(labelled, cfg.test_fraction, cfg.seed)
     data = labelled.join(split.select("txn_id", "split"), "txn_id").checkpoint()
+    # account_fraud_rate counts the very labels to be predicted.
     names = [c for c in data.columns if c not in ("txn_id", "step", "type", "nameOrig", "nameDest", "isFraud",
-                                                  "split", "ingestion_date")]
+                                                  "account_fraud_rate", "split", "ingestion_date")]
     spec = models.FeatureSpec(names, [], [])
     model = models.fit_boosted_trees(data.where("split = 'train'"), spec, cfg)
     model.write().overwrite().save(f"{job_dir(spark, 'models')}/layered_boosted_trees")

@@ -72,3 +72,11 @@ def test_distinct_receivers_over_168_steps_match_brute_force(spark):
     for i, (o, s, _) in enumerate(plan):
         want = len({d for (o2, s2, d) in plan if o2 == o and s - 168 <= s2 <= s and d is not None})
         assert got[i + 1] == want, (o, s)
+
+
+def test_equal_large_amounts_have_no_spread(spark):
+    rows = [payment(i, step=i % 24, amount=8_765_432.17) for i in range(25)]
+    rows += [payment(100 + i, step=i, amount=9e9 + i, orig="C2") for i in range(3)]
+    found = {r["txn_id"]: r["std_24h"] for r in features.rolling_features(payments_df(spark, rows)).collect()}
+    assert {found[i] for i in range(25)} <= {0.0, None} and found[23] == 0.0
+    assert abs(found[102] - 1.0) < 1e-4

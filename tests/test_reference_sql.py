@@ -25,6 +25,7 @@ KEYS = {
     "amount_box_stats": ["type", "isFraud"], "top_account_flows": ["nameOrig", "nameDest"],
     "histograms": ["variable", "bin", "isFraud"], "similar_transactions": ["query_id", "rank"],
     "neighbour_fraud_context": ["query_id"], "validate_payloads": ["request_id"], "amount_triage": ["request_id"],
+    "hourly_monthly_trends": ["frequency", "period"], "onboarding_checks": ["application_id"], "risk_histograms": ["variable", "bin", "isFraud"],
     "workflow_summary": ["workflow_id"], "latest_records": ["request_id"],
 }
 
