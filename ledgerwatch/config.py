@@ -120,7 +120,7 @@ class ModelConfig:
     leafwise_step: float = 0.05
     leafwise_bins: int = 64
     leafwise_min_rows: int = 20
-    leafwise_min_weight_fraction: float = 0.005
+    leafwise_min_weight_fraction: float = 0.02
     rf_trees: int = 100
     rf_depth: int = 10
     lr_max_iter: int = 1000
