@@ -274,6 +274,19 @@ def one_hot_encode(payments: DataFrame, train: DataFrame) -> DataFrame:
     return out.select("txn_id", "vocabulary", vec.alias("type_vector"))
 
 
+def label_encode(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_index``: the place of each value among the sorted distinct values of the training rows, from 0.
+
+    NULL and values that the training rows lack get the next free index. Columns may hold any number of values, such as account names.
+    """
+    for c in columns:
+        places = global_row_number(train.where(F.col(c).isNotNull()).select(F.col(c).alias("_value")).distinct(), ["_value"], "_place")
+        size = places.agg(F.count(F.lit(1)).alias("_size"))
+        rows = with_scalars(rows.join(places, F.col(c) == F.col("_value"), "left"), size) \
+            .withColumn(f"{c}_index", F.coalesce(F.col("_place") - 1, "_size").cast("int")).drop("_value", "_place", "_size")
+    return rows
+
+
 def scaler_stats(train: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
     """One row of means and population standard deviations (0 replaced by 1)."""
     aggs = []

@@ -994,14 +994,10 @@ def run_suspicious_accounts(spark, data_dir):
     return network_analysis(_payments(spark, data_dir))["suspicious"]
 
 
-def run_label_encode(spark, data_dir):
-    """Payment type as its index in the sorted vocabulary of the first half of the month (unseen types last)."""
-    from pyspark.ml.feature import StringIndexer
-
+def run_label_encode(spark, data_dir, columns=("type", "nameOrig", "nameDest")):
+    """Every string column of the payments as an index, fitted on the first half of the month."""
     p = _payments(spark, data_dir)
-    model = StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc",
-                          handleInvalid="keep").fit(p.where((F.col("step") < 360) & F.col("type").isNotNull()))
-    return model.transform(p.select("txn_id", "type")).withColumn("type_index", F.col("type_index").cast("int"))
+    return features.label_encode(p.select("txn_id", *columns), p.where(F.col("step") < 360), columns)
 
 
 def run_time_buckets(spark, data_dir, window_size: int = 10):

@@ -80,3 +80,10 @@ def test_equal_large_amounts_have_no_spread(spark):
     found = {r["txn_id"]: r["std_24h"] for r in features.rolling_features(payments_df(spark, rows)).collect()}
     assert {found[i] for i in range(25)} <= {0.0, None} and found[23] == 0.0
     assert abs(found[102] - 1.0) < 1e-4
+
+
+def test_every_string_column_gets_an_index_and_new_values_the_next_one(spark):
+    train = payments_df(spark, [payment(1, type_="PAYMENT", orig="C9"), payment(2, type_="DEBIT", orig="C10"), payment(3, type_=None, orig="C10")])
+    rows = payments_df(spark, [payment(4, type_="PAYMENT", orig="C10"), payment(5, type_="OTHER", orig=None), payment(6, type_=None, orig="C9")])
+    found = features.label_encode(rows.select("txn_id", "type", "nameOrig"), train, ["type", "nameOrig"])
+    assert {tuple(r) for r in found.collect()} == {(4, "PAYMENT", "C10", 1, 0), (5, "OTHER", None, 2, 2), (6, None, "C9", 2, 1)}
