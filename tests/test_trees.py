@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import ModelConfig
 from ledgerwatch.operators import models, trees
 from ledgerwatch.plans import jobs
+from ledgerwatch.sources.tables import read_payments
 
 FEW_TREES = ModelConfig(gbt_trees=8)
 
@@ -69,14 +70,17 @@ def test_explanations_add_up_to_the_score_of_the_boosted_trees(spark, sf0001):
     assert gaps["n"] == inputs.count() and gaps["sum_gap"] < 1e-6 and gaps["score_gap"] < 1e-9
 
 
-def test_reasons_reach_the_audit_records(spark, sf0001):
-    found = jobs.run_explain_tree_scores(spark, sf0001, FEW_TREES)
+def test_reasons_reach_the_audit_records(spark, sf0001, tmp_path):
+    # A copy of its own: audit records outlive a session and are never replaced.
+    data_dir = str(tmp_path)
+    read_payments(spark, sf0001).write.parquet(f"{data_dir}/payments.parquet")
+    found = jobs.run_explain_tree_scores(spark, data_dir, FEW_TREES)
     row = found.first()
     parts = dict(zip(row["features"], row["contributions"], strict=True))
     expected = [f"{f}: {v:.3f}" for f, v in sorted(parts.items(), key=lambda p: (-abs(p[1]), p[0]))[:3]]
     assert row["top_reasons"] == expected
-    log = jobs.explained_audit_log(spark, sf0001)
-    again = jobs.run_explain_tree_scores(spark, sf0001, FEW_TREES).count()
+    log = jobs.explained_audit_log(spark, data_dir)
+    again = jobs.run_explain_tree_scores(spark, data_dir, FEW_TREES).count()
     assert log.count() == again == log.select("txn_id").distinct().count()
     record = log.where(F.col("txn_id") == row["txn_id"]).first()
     assert record["top_reasons"] == expected
