@@ -2,8 +2,9 @@
 
 A line is the set of its words. Words are ordered from rare to frequent, and two lines of sufficient similarity
 must share a word among the first few of that order (the prefix). Lines are joined on prefix words; the lengths of both
-lines, the places of the shared word and a 64-bit summary of each set rule out most pairs within the join, before the full sets
-are compared by their Jaccard similarity. A line is removed when an earlier line equals or resembles it.
+lines, the places of the shared word and a 64-bit summary of each set rule out most pairs within the join. Only lines that
+are left in a pair are read again, to compare their full sets by Jaccard similarity: first with the earliest line in question, then, where
+that one differs, with all others. A line is removed when an earlier line equals or resembles it.
 
 Edge cases: lines with fewer than ``min_words`` different words are removed only when an earlier line has the same words in the same
 order, as menus and link texts do; lines without a word, such as blank ones and rules, always stay; NULL and empty texts have no lines to remove; rows that repeat both id and text count as one document; earlier means
@@ -23,6 +24,8 @@ SIMILARITY_PERCENT = 80
 MIN_WORDS = 5
 #: Word counts are kept for this many groups of words, whatever the size of the vocabulary.
 COUNT_GROUPS = 1 << 18
+#: Lines to read again are marked in this many groups of 64 bits, a few megabytes whatever the size of the corpus.
+MARK_GROUPS = 1 << 18
 
 
 def _words(text: Column) -> Column:
@@ -66,10 +69,22 @@ def _line_set(content: Column, frequencies: list[int]) -> Column:
     return F.sort_array(F.transform(_line_words(content), code))
 
 
-def _parities(words: Column) -> Column:
-    """64 bits; each tells whether an odd number of the words falls to it."""
-    flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
-    return F.aggregate(words, F.lit(0).cast("long"), flip)
+def _bit(value: Column) -> Column:
+    """A long with one bit set, named by the lowest six bits of ``value``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+
+def _parities(words: Column, skip: int = 0) -> Column:
+    """64 bits; each tells whether an odd number of the words falls to it. The lowest ``skip`` bits of a word take no part."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(_bit(F.shiftright(word, skip))))
+
+
+def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``lines`` that are ``wanted`` (both have ``row`` and ``line``) and a few others, found without moving any text."""
+    name = F.xxhash64("row", "line")
+    group = F.shiftright(name, 6).bitwiseAND(MARK_GROUPS - 1)
+    marks = wanted.groupBy(group.alias("_group")).agg(F.bit_or(_bit(name)).alias("_marks"))
+    return lines.join(F.broadcast(marks), group == F.col("_group")).where(F.col("_marks").bitwiseAND(_bit(name)) != 0).select(*lines.columns)
 
 
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,39 +97,56 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_
         short = F.size(codes) < min_words
         prefix = F.slice(codes, 1, F.when(short, 0).otherwise(F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + 1))
         in_order = F.xxhash64(F.lit("in order"), F.array_remove(_words(F.col("content")), ""))
-        return F.struct(F.when(short, in_order).otherwise(F.xxhash64(codes)).alias("item"), F.size(codes).alias("size"), _parities(codes).alias("parities"), prefix.alias("prefix"))
+        # 32 bits of each prefix word are enough to find candidates.
+        return F.struct(F.when(short, in_order).otherwise(F.xxhash64(codes)).alias("item"), F.size(codes).alias("size"), _parities(codes).alias("parities"),
+                        _parities(codes, 6).alias("more_parities"), F.transform(prefix, lambda c: F.hash(c)).alias("prefix"))
 
     sets = lines.select("doc_id", "row", "line", bound(_line_set(F.col("content"), frequencies), summary).alias("s"))
     # Taken apart and filtered only on reading: before, each use of a field would make Spark compute the set again.
     sets = written(sets, "line-sets").select("doc_id", "row", "line", "s.*").where("size > 0")
     # Equal sets are one row from here on, however often the line occurs.
     first = F.min(F.struct("doc_id", "row", "line")).alias("first")
-    classes = written(sets.groupBy("item", "size", "parities", "prefix").agg(first), "line-classes")
+    classes = sets.groupBy("item", "size", "parities", "more_parities", "prefix").agg(first)
+    # Numbers in a row take less room in the join than hashes.
+    classes = written(classes.withColumn("class", F.monotonically_increasing_id()), "line-classes")
 
     # Postings are kept narrow: they are by far the most rows of this join.
-    postings = classes.select("item", "size", "parities", F.posexplode("prefix").alias("place", "code"))
-    postings = postings.select("item", "size", "parities", "place", F.hash("code").alias("word"))
+    postings = classes.select("class", "size", "parities", F.posexplode("prefix").alias("place", "word"))
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     sizes = x("size") + y("size")
     like_sized = F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent
     # Holds for the first word that two similar lines share.
     enough_left = F.least(x("size") - x("place"), y("size") - y("place")) * (100 + percent) >= sizes * percent
     # Each differing bit takes at least one word that only one of the lines has.
-    few_differ = F.bit_count(x("parities").bitwiseXOR(y("parities"))) * (100 + percent) <= sizes * (100 - percent)
-    shared = postings.alias("x").join(postings.alias("y"), (x("word") == y("word")) & (x("item") < y("item")) & like_sized & enough_left & few_differ)
-    pairs = written(shared.select(x("item").alias("item"), y("item").alias("other")).distinct(), "line-pairs")
+    few_differ = lambda bits: F.bit_count(x(bits).bitwiseXOR(y(bits))) * (100 + percent) <= sizes * (100 - percent)
+    shared = postings.alias("x").join(postings.alias("y"), (x("word") == y("word")) & (x("class") < y("class")) & like_sized & enough_left & few_differ("parities"))
+    likely = shared.select(x("class").alias("class"), y("class").alias("other")).distinct().alias("p")
+    order = classes.select("class", "item", "first")
+    # Long lines fill 64 bits, so many of their pairs are likely by chance alone; a second summary rules those out.
+    summaries = classes.select("class", "size", "more_parities", "first")
+    likely = likely.join(summaries.alias("x"), F.col("p.class") == x("class")).join(summaries.alias("y"), F.col("p.other") == y("class")).where(few_differ("more_parities"))
+    swapped = x("first") > y("first")
+    pairs = written(likely.select(F.when(swapped, x("class")).otherwise(y("class")).alias("later"), F.when(swapped, y("class")).otherwise(x("class")).alias("earlier"),
+                                  F.least(x("first"), y("first")).alias("place")), "line-pairs")
 
     # Only lines of a pair are read again for the full comparison.
-    order = classes.select("item", "first")
-    asked = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct().join(order, "item").select("item", "first", "first.row", "first.line")
-    words = lines.select("row", "line", "content").join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["row", "line", "item"])
-    words = written(words.select("item", F.struct("first", _line_words(F.col("content")).alias("words")).alias("a")), "line-words")
-    compared = pairs.join(words, "item").join(words.select(F.col("item").alias("other"), F.col("a").alias("b")), "other")
-    common = F.size(F.array_intersect("a.words", "b.words"))
-    similar = compared.where(common * 100 >= (F.size("a.words") + F.size("b.words") - common) * percent)
-    repeats = similar.select(F.when(F.col("a.first") > F.col("b.first"), F.col("item")).otherwise(F.col("other")).alias("item")).distinct()
-
-    judged = order.join(repeats.withColumn("_similar", F.lit(True)), "item", "left")
+    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("class")).distinct().join(order, "class")
+    asked = written(asked.select("class", "first.row", "first.line"), "paired-lines")
+    words = _marked(lines.select("row", "line", "content"), asked).join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["row", "line", "class"])
+    words = written(words.select("class", _line_words(F.col("content")).alias("words")), "line-words")
+
+    def similar(some: DataFrame) -> DataFrame:
+        """The later lines of those pairs that are similar."""
+        a, b = words.select(F.col("class").alias("later"), F.col("words").alias("a")), words.select(F.col("class").alias("earlier"), F.col("words").alias("b"))
+        common = F.size(F.array_intersect("a", "b"))
+        return some.join(a, "later").join(b, "earlier").where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("later").distinct()
+
+    # Many near copies of one line form pairs by the square of their number; nearly all are settled by the earliest of them.
+    settled = written(similar(pairs.groupBy("later").agg(F.min_by("earlier", "place").alias("earlier"))), "repeated-lines")
+    others = pairs.select("later", "earlier").join(settled, "later", "left_anti")
+    repeats = settled.unionByName(similar(others)).withColumnRenamed("later", "class")
+
+    judged = order.join(repeats.withColumn("_similar", F.lit(True)), "class", "left").drop("class")
     is_first = (F.col("row") == F.col("first.row")) & (F.col("line") == F.col("first.line"))
     return sets.select("doc_id", "row", "line", "item").join(judged, "item").where(F.col("_similar").isNotNull() | ~is_first).select("doc_id", "row", "line").distinct()
 

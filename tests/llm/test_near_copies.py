@@ -90,6 +90,30 @@ def test_lines_that_resemble_an_earlier_line_are_removed(spark):
     assert line_dedup.repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_repeated_lines_equal_all_pairs(spark):
+    import random
+
+    rng = random.Random(8)
+    lines = []
+    for _ in range(25):
+        words = sentence(rng, rng.randrange(8, 90), 10**6).split()
+        for _ in range(6):  # each copy drifts further from the first
+            lines.append(" ".join(words))
+            for _ in range(len(words) // 16 + 1):
+                words[rng.randrange(len(words))] = f"w{rng.randrange(10**6)}"
+    rng.shuffle(lines)
+    sets = [set(line.split()) for line in lines]
+    expected = {(i // 5, i % 5) for i, a in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])}
+    documents = spark.createDataFrame([(i // 5, "\n".join(lines[i:i + 5])) for i in range(0, len(lines), 5)], "doc_id long, text string")
+    assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(documents).collect()} == expected
+
+
+def test_lines_without_a_likely_copy_are_not_read_again(spark):
+    lines = spark.range(20_000).selectExpr("id AS row", "0 AS line", "'text' AS content")
+    found = {r.row for r in line_dedup._marked(lines, lines.where("row % 100 = 0").select("row", "line")).collect()}
+    assert set(range(0, 20_000, 100)) <= found and len(found) < 220
+
+
 def test_passages_that_move_between_texts_are_found(spark):
     documents = odd_documents(spark)
     found = passage_dedup.repeated_passages(documents).collect()
