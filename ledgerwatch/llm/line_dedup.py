@@ -2,9 +2,9 @@
 
 A line is the set of its words. Words are ordered from rare to frequent, and two lines of sufficient similarity
 must share a word among the first few of that order (the prefix). Lines are joined on prefix words; the lengths of both
-lines, the places of the shared word and a 64-bit summary of each set rule out most pairs within the join. Only lines that
-are left in a pair are read again, to compare their full sets by Jaccard similarity: first with the earliest line in question, then, where
-that one differs, with all others. A line is removed when an earlier line equals or resembles it.
+lines, the places of the shared word and a 128-bit summary of each set rule out most pairs within the join. Only lines that
+are left in a pair are read again, to compare their full sets by Jaccard similarity. A line is removed when an earlier line equals or
+resembles it, so each is first compared with one early line that shares a prefix word; two lines that are both settled by that are never joined.
 
 Edge cases: lines with fewer than ``min_words`` different words are removed only when an earlier line has the same words in the same
 order, as menus and link texts do; lines without a word, such as blank ones and rules, always stay; NULL and empty texts have no lines to remove; rows that repeat both id and text count as one document; earlier means
@@ -14,8 +14,9 @@ smaller id, then earlier in the text, with NULL ids first.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tables import bound, read_table, written
@@ -26,6 +27,8 @@ MIN_WORDS = 5
 COUNT_GROUPS = 1 << 18
 #: Lines to read again are marked in this many groups of 64 bits, a few megabytes whatever the size of the corpus.
 MARK_GROUPS = 1 << 18
+#: Prefix words by which a line looks for an early near copy.
+ANCHORS = 3
 
 
 def _words(text: Column) -> Column:
@@ -74,9 +77,9 @@ def _bit(value: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
 
 
-def _parities(words: Column, skip: int = 0) -> Column:
-    """64 bits; each tells whether an odd number of the words falls to it. The lowest ``skip`` bits of a word take no part."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(_bit(F.shiftright(word, skip))))
+def _parities(words: Column, half: int) -> Column:
+    """64 bits; each tells whether an odd number of the words falls to it. Every word counts in one of two halves."""
+    return F.aggregate(F.filter(words, lambda w: w.bitwiseAND(64) == half * 64), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(_bit(word)))
 
 
 def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -87,6 +90,18 @@ def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(marks), group == F.col("_group")).where(F.col("_marks").bitwiseAND(_bit(name)) != 0).select(*lines.columns)
 
 
+def _similar(lines: DataFrame, firsts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``later`` classes of those ``pairs`` whose full sets are similar. Only lines of a pair are read again."""
+    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("class")).distinct().join(firsts, "class")
+    asked = written(asked.select("class", "first.row", "first.line"), "paired-lines")
+    words = _marked(lines.select("row", "line", "content"), asked).join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["row", "line", "class"])
+    words = written(words.select("class", _line_words(F.col("content")).alias("words")), "line-words")
+    a, b = words.select(F.col("class").alias("later"), F.col("words").alias("a")), words.select(F.col("class").alias("earlier"), F.col("words").alias("b"))
+    common = F.size(F.array_intersect("a", "b"))
+    similar = pairs.join(a, "later").join(b, "earlier").where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
+    return written(similar.select(F.col("later").alias("class")).distinct(), "repeated-lines")
+
+
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines to remove: ``doc_id``, ``row`` (see ``_lines``) and ``line``."""
     lines = _lines(documents, doc_id, text)
@@ -98,8 +113,8 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_
         prefix = F.slice(codes, 1, F.when(short, 0).otherwise(F.size(codes) - F.ceil(F.size(codes) * percent / 100).cast("int") + 1))
         in_order = F.xxhash64(F.lit("in order"), F.array_remove(_words(F.col("content")), ""))
         # 32 bits of each prefix word are enough to find candidates.
-        return F.struct(F.when(short, in_order).otherwise(F.xxhash64(codes)).alias("item"), F.size(codes).alias("size"), _parities(codes).alias("parities"),
-                        _parities(codes, 6).alias("more_parities"), F.transform(prefix, lambda c: F.hash(c)).alias("prefix"))
+        return F.struct(F.when(short, in_order).otherwise(F.xxhash64(codes)).alias("item"), F.size(codes).alias("size"), _parities(codes, 0).alias("parities"),
+                        _parities(codes, 1).alias("more_parities"), F.transform(prefix, lambda c: F.hash(c)).alias("prefix"))
 
     sets = lines.select("doc_id", "row", "line", bound(_line_set(F.col("content"), frequencies), summary).alias("s"))
     # Taken apart and filtered only on reading: before, each use of a field would make Spark compute the set again.
@@ -109,44 +124,39 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, min_
     classes = sets.groupBy("item", "size", "parities", "more_parities", "prefix").agg(first)
     # Numbers in a row take less room in the join than hashes.
     classes = written(classes.withColumn("class", F.monotonically_increasing_id()), "line-classes")
-
+    firsts = classes.select("class", "first")
+
+    def may_resemble(x: Callable[[str], Column], y: Callable[[str], Column]) -> Column:
+        """Holds for all similar lines: their sizes are alike, and each differing bit takes at least one word that only one of them has."""
+        differing = F.bit_count(x("parities").bitwiseXOR(y("parities"))) + F.bit_count(x("more_parities").bitwiseXOR(y("more_parities")))
+        return (F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent) & (differing * (100 + percent) <= (x("size") + y("size")) * (100 - percent))
+
+    # Many near copies of one line would form pairs by the square of their number. So each line is first compared with the earliest one that
+    # shares one of a few prefix words; hashes pick the same words in most copies.
+    anchors = classes.select("class", "size", "parities", "more_parities", "first", F.explode(F.slice(F.array_sort("prefix"), 1, ANCHORS)).alias("word"))
+    earliest = F.first(F.struct("class", "size", "parities", "more_parities")).over(Window.partitionBy("word").orderBy("first"))
+    near = anchors.withColumn("earliest", earliest).where((F.col("class") != F.col("earliest.class")) & may_resemble(F.col, lambda c: F.col(f"earliest.{c}")))
+    near = written(near.groupBy(F.col("class").alias("later")).agg(F.min("earliest.class").alias("earlier")), "near-lines")
+    settled = _similar(lines, firsts, near, percent)
+
+    # All other lines are compared with every line that may resemble them. One bit for each class tells which are settled.
+    marks = written(settled.groupBy(F.shiftright("class", 6).alias("_group")).agg(F.bit_or(_bit(F.col("class"))).alias("_marks")), "settled-lines")
+    is_open = F.coalesce(F.col("_marks").bitwiseAND(_bit(F.col("class"))) == 0, F.lit(True))
+    judged = classes.join(marks, F.shiftright("class", 6) == F.col("_group"), "left").withColumn("open", is_open)
     # Postings are kept narrow: they are by far the most rows of this join.
-    postings = classes.select("class", "size", "parities", F.posexplode("prefix").alias("place", "word"))
+    postings = judged.select("class", "open", "size", "parities", "more_parities", F.posexplode("prefix").alias("place", "word"))
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    sizes = x("size") + y("size")
-    like_sized = F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent
     # Holds for the first word that two similar lines share.
-    enough_left = F.least(x("size") - x("place"), y("size") - y("place")) * (100 + percent) >= sizes * percent
-    # Each differing bit takes at least one word that only one of the lines has.
-    few_differ = lambda bits: F.bit_count(x(bits).bitwiseXOR(y(bits))) * (100 + percent) <= sizes * (100 - percent)
-    shared = postings.alias("x").join(postings.alias("y"), (x("word") == y("word")) & (x("class") < y("class")) & like_sized & enough_left & few_differ("parities"))
-    likely = shared.select(x("class").alias("class"), y("class").alias("other")).distinct().alias("p")
-    order = classes.select("class", "item", "first")
-    # Long lines fill 64 bits, so many of their pairs are likely by chance alone; a second summary rules those out.
-    summaries = classes.select("class", "size", "more_parities", "first")
-    likely = likely.join(summaries.alias("x"), F.col("p.class") == x("class")).join(summaries.alias("y"), F.col("p.other") == y("class")).where(few_differ("more_parities"))
+    enough_left = F.least(x("size") - x("place"), y("size") - y("place")) * (100 + percent) >= (x("size") + y("size")) * percent
+    shared = postings.alias("x").join(postings.alias("y"), (x("word") == y("word")) & (x("class") < y("class")) & (x("open") | y("open")) & enough_left & may_resemble(x, y))
+    likely = written(shared.select(x("class").alias("class"), y("class").alias("other")).distinct(), "line-pairs").alias("p")
+    likely = likely.join(firsts.alias("x"), F.col("p.class") == x("class")).join(firsts.alias("y"), F.col("p.other") == y("class"))
     swapped = x("first") > y("first")
-    pairs = written(likely.select(F.when(swapped, x("class")).otherwise(y("class")).alias("later"), F.when(swapped, y("class")).otherwise(x("class")).alias("earlier"),
-                                  F.least(x("first"), y("first")).alias("place")), "line-pairs")
-
-    # Only lines of a pair are read again for the full comparison.
-    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("class")).distinct().join(order, "class")
-    asked = written(asked.select("class", "first.row", "first.line"), "paired-lines")
-    words = _marked(lines.select("row", "line", "content"), asked).join(asked.hint("merge"), ["row", "line"]).dropDuplicates(["row", "line", "class"])
-    words = written(words.select("class", _line_words(F.col("content")).alias("words")), "line-words")
-
-    def similar(some: DataFrame) -> DataFrame:
-        """The later lines of those pairs that are similar."""
-        a, b = words.select(F.col("class").alias("later"), F.col("words").alias("a")), words.select(F.col("class").alias("earlier"), F.col("words").alias("b"))
-        common = F.size(F.array_intersect("a", "b"))
-        return some.join(a, "later").join(b, "earlier").where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("later").distinct()
-
-    # Many near copies of one line form pairs by the square of their number; nearly all are settled by the earliest of them.
-    settled = written(similar(pairs.groupBy("later").agg(F.min_by("earlier", "place").alias("earlier"))), "repeated-lines")
-    others = pairs.select("later", "earlier").join(settled, "later", "left_anti")
-    repeats = settled.unionByName(similar(others)).withColumnRenamed("later", "class")
+    pairs = likely.select(F.when(swapped, x("class")).otherwise(y("class")).alias("later"), F.when(swapped, y("class")).otherwise(x("class")).alias("earlier"))
+    pairs = written(pairs.join(settled.withColumnRenamed("class", "later"), "later", "left_anti"), "open-pairs")
+    repeats = settled.unionByName(_similar(lines, firsts, pairs, percent))
 
-    judged = order.join(repeats.withColumn("_similar", F.lit(True)), "class", "left").drop("class")
+    judged = classes.select("class", "item", "first").join(repeats.withColumn("_similar", F.lit(True)), "class", "left").drop("class")
     is_first = (F.col("row") == F.col("first.row")) & (F.col("line") == F.col("first.line"))
     return sets.select("doc_id", "row", "line", "item").join(judged, "item").where(F.col("_similar").isNotNull() | ~is_first).select("doc_id", "row", "line").distinct()
 

@@ -108,6 +108,27 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(documents).collect()} == expected
 
 
+def test_near_copies_of_one_line_do_not_form_all_pairs(spark, monkeypatch):
+    import random
+
+    rng = random.Random(4)
+    words = sentence(rng, 60, 10**6).split()
+    copies = [" ".join(words)]
+    for i in range(400):
+        copies.append(" ".join([*words[:i % 60], f"x{i}", *words[i % 60 + 1:]]))
+    rows = {}
+
+    def counted(df, name, write=line_dedup.written):
+        table = write(df, name)
+        rows[name] = rows.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(line_dedup, "written", counted)
+    documents = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(documents).collect()} == set(range(1, 401))
+    assert rows["line-pairs"] <= 4 * len(copies)
+
+
 def test_lines_without_a_likely_copy_are_not_read_again(spark):
     lines = spark.range(20_000).selectExpr("id AS row", "0 AS line", "'text' AS content")
     found = {r.row for r in line_dedup._marked(lines, lines.where("row % 100 = 0").select("row", "line")).collect()}
