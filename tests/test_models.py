@@ -1,5 +1,8 @@
 """Model quality bounds and explanation invariants on the sf0.01 tables."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +32,19 @@ def test_isolation_forest_flags_about_one_percent(spark, sf001):
     assert means[1] > means[0]
 
 
+def test_autoencoder_memory_does_not_grow_with_the_rows_of_a_task():
+    rng = np.random.default_rng(1)
+    weights = [rng.normal(size=(4, 3)), np.zeros(3), rng.normal(size=(3, 4)), np.zeros(4)]
+    peaks = []
+    for frames in (10, 40):
+        tracemalloc.start()
+        rows, trained = models._ae_epoch(weights, (rng.random((50_001, 4)) for _ in range(frames)), rng, 256)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert rows == frames * 50_001 and not np.array_equal(trained[0], weights[0])
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_linear_contributions_add_up_to_the_log_odds(spark, sf0001):
     inputs, spec = jobs.model_inputs(spark, sf0001)
     scaled = models.standardise_money(inputs, inputs.where("split = 'train'")).checkpoint()
