@@ -197,3 +197,33 @@ def test_near_copies_are_found_among_many_passages_with_one_frequent_phrase(spar
         copies.append(" ".join(words))
     left = _words_left(spark, [f"{new(10)} {p} {new(10)}" for p in passages + copies])
     assert {len(left[i]) for i in range(1, 1500)} == {60} and {len(left[i]) for i in range(1500, 1800)} == {20}
+
+
+def test_short_copies_and_copies_with_an_inserted_word_are_removed_whole(spark):
+    import random
+
+    rng = random.Random(12)
+    new = lambda n: sentence(rng, n, 10**9)
+    texts, rest = [], {}
+    for _ in range(150):
+        short, long = new(18), new(60)
+        a, b, c, d = (new(25) for _ in range(4))
+        at = rng.randrange(5, 55)
+        inserted = " ".join([*long.split()[:at], "inserted", *long.split()[at:]])
+        texts += [f"{a} {short} {b} {long} {c}", f"{b[::-1]} {short} {d}", f"{a[::-1]} {inserted} {c[::-1]}"]
+        rest |= {len(texts) - 2: f"{b[::-1]} {d}".split(), len(texts) - 1: f"{a[::-1]} {c[::-1]}".split()}
+    left = _words_left(spark, texts)
+    assert {i: left[i] for i in rest if left[i] != rest[i]} == {}
+
+
+def test_a_copy_of_a_changed_copy_belongs_to_the_first_text(spark):
+    import random
+
+    rng = random.Random(13)
+    new = lambda n: sentence(rng, n, 10**9)
+    first = new(60).split()
+    second = [*first[:30], *new(1).split(), *first[31:]]
+    third = [*new(29).split(), *second[29:]]
+    documents = spark.createDataFrame([(i, f"{new(20)} {' '.join(w)} {new(20)}") for i, w in enumerate([first, second, third])] + [(3, new(40))], "doc_id long, text string")
+    found = passage_dedup.repeated_passages(documents).collect()
+    assert {r.doc_id for r in found} == {1, 2} and {r.cluster for r in found} == {0}
