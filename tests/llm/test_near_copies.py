@@ -227,3 +227,16 @@ def test_a_copy_of_a_changed_copy_belongs_to_the_first_text(spark):
     documents = spark.createDataFrame([(i, f"{new(20)} {' '.join(w)} {new(20)}") for i, w in enumerate([first, second, third])] + [(3, new(40))], "doc_id long, text string")
     found = passage_dedup.repeated_passages(documents).collect()
     assert {r.doc_id for r in found} == {1, 2} and {r.cluster for r in found} == {0}
+
+
+def test_passages_repeated_within_one_text_are_removed_beside_copies(spark):
+    import random
+
+    rng = random.Random(14)
+    new = lambda n: sentence(rng, n, 10**9)
+    passage, inner, a, b, c = new(40), new(30), new(20), new(20), new(20)
+    texts = [passage, f"{passage} {inner} {a} {inner} {b}", f"{c} {passage}"]
+    texts += [f"{x} {y} {x} {z}" for x, y, z in [(new(25), new(15), new(15)) for _ in range(5)]]
+    left = _words_left(spark, texts)
+    assert left[0] == passage.split() and left[1] == f"{inner} {a} {b}".split() and left[2] == c.split()
+    assert {len(left[i]) for i in range(3, 8)} == {55}
