@@ -15,8 +15,10 @@ back, except that the mark U+2581, which stands for a space inside pieces, comes
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +34,9 @@ SPACE = "▁"
 PART_CHARS = 50_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _CACHED_WORDS = 200_000
+_SHORT = [2, 1]
+#: Characters outside the vocabulary are numbered from here on along a path; all numbers stay below ``_CODES``.
+_UNKNOWN, _CODES = 1 << 21, 1 << 22
 
 Piece = tuple[int, int]
 #: From the piece that crosses the left edge to the pieces that may cross the right edge.
@@ -54,21 +59,59 @@ class PieceCoder:
             self.raw[i] = names[i].replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.raw[i] = bytes([b])
+        #: By their first three characters the lengths of pieces, longest first; any text may start with a piece of two characters or one.
+        self.lengths: dict[str, list[int]] = {}
+        for start, length in sorted({(name[:3], len(name)) for name in self.ids if len(name) > 2}, key=lambda found: -found[1]):
+            self.lengths.setdefault(start, []).append(length)
+        for found in self.lengths.values():
+            found += _SHORT
+        self.histories: dict[str, tuple[list[float], list[str], list[str]] | None] = {}
         self.apart = lru_cache(150_000)(self._apart)
+        #: The answers of ``apart`` by the numbers of both pieces.
+        self.neighbours: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """Join the best-scored neighbours until nothing joins; only for the few characters of two pieces."""
-        parts = list(text)
-        while True:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts[:-1], parts[1:], strict=True)]
-            if not scores or max(scores) == -np.inf:
-                return parts
-            i = scores.index(max(scores))
+    def _history(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
+        """How the characters of a piece join, best-scored neighbours first: the score of every step, and the first and last part before it.
+
+        None if they do not end as one piece.
+        """
+        parts, scores, firsts, lasts = list(piece), [], [piece[0]], [piece[-1]]
+        while len(parts) > 1:
+            joined = [self.scores.get(a + b, -math.inf) for a, b in zip(parts[:-1], parts[1:], strict=True)]
+            best = max(joined)
+            if best == -math.inf:
+                return None
+            i = joined.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            scores.append(best)
+            firsts.append(parts[0])
+            lasts.append(parts[-1])
+        return [*scores, -math.inf], firsts, lasts
 
     def _apart(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == [left, right]
+        """Whether two neighbours both become whole before anything joins across the edge between them."""
+        for piece in (left, right):
+            if piece not in self.histories:
+                if len(self.histories) >= _CACHED_WORDS:
+                    self.histories.clear()
+                    return self._apart(left, right)
+                self.histories[piece] = self._history(piece)
+        a, b = self.histories[left], self.histories[right]
+        if a is None or b is None:
+            return False
+        (left_scores, _, lasts), (right_scores, firsts, _) = a, b
+        i = j = 0
+        while True:
+            across, x, y = self.scores.get(lasts[i] + firsts[j], -math.inf), left_scores[i], right_scores[j]
+            if across > x and across >= y:  # of equal scores the leftmost pair joins first
+                return False
+            if x == y == -math.inf:
+                return True
+            if x >= y:
+                i += 1
+            else:
+                j += 1
 
     def _ends(self, text: str, start: int, entry: Piece | None, until: int) -> dict[int, int]:
         """For every place that a valid path from the entry reaches: where its last piece starts."""
@@ -86,31 +129,61 @@ class PieceCoder:
                 begin += 1
         return begins
 
-    def _path(self, text: str, start: int, entry: Piece | None, end: int) -> list[str]:
-        begins, pieces = self._ends(text, start, entry, end), []
-        while end > start:
-            pieces.append(text[begins[end]:end])
-            end = begins[end]
-        return pieces[::-1]
-
-    def _numbers(self, pieces: list[str]) -> bytes:
-        out: list[int] = []
-        for piece in pieces:
-            out += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-        return np.array(out, dtype=np.int32).tobytes()
+    def _path(self, text: str, start: int, entry: Piece | None, end: int) -> bytes:
+        """The ids on the one valid path from the entry to ``end``.
+
+        Long pieces are tried first. Only one valid path leads to each place, so a place that turned out to be a dead end is never tried again.
+        """
+        known, lengths, neighbours = self.ids, self.lengths, self.neighbours
+        if len(neighbours) >= _CACHED_WORDS:
+            neighbours.clear()
+        # The piece before the path, if any, stands at the bottom of both lists.
+        codes, starts = ([known.get(text[entry[0]:entry[1]], _UNKNOWN + ord(text[entry[0]]))], [entry[0]]) if entry else ([-1], [start])
+        at, dead = start, set()
+        while at < end:
+            before = codes[-1]
+            for length in lengths.get(text[at:at + 3], _SHORT):
+                stop = at + length
+                if stop > end or stop in dead:
+                    continue
+                code = known.get(text[at:stop])
+                if code is None:
+                    if length > 1:
+                        continue
+                    code = _UNKNOWN + ord(text[at])
+                if before < 0:
+                    break
+                pair = before * _CODES + code
+                apart = neighbours.get(pair)
+                if apart is None:
+                    apart = neighbours[pair] = self._apart(text[starts[-1]:at], text[at:stop])
+                if apart:
+                    break
+            else:
+                dead.add(at)
+                codes.pop()
+                at = starts.pop()
+                continue
+            codes.append(code)
+            starts.append(at)
+            at = stop
+        del codes[0]
+        if codes and max(codes) >= _UNKNOWN:
+            codes = [i for code in codes for i in ([code] if code < _UNKNOWN else [self.byte_ids[b] for b in chr(code - _UNKNOWN).encode()])]
+        return array("i", codes).tobytes()
 
     def encode_marked(self, text: str) -> np.ndarray:
         """Ids of a text with marked spaces that no piece enters or leaves."""
-        found, out = self.words, []
-        for word in _WORD.findall(text):
-            code = found.get(word)
-            if code is None:
-                code = self._numbers(self._path(word, 0, None, len(word)))
-                if len(found) >= _CACHED_WORDS:
-                    found.clear()
-                if len(word) <= 64:
-                    found[word] = code
-            out.append(code)
+        found, words = self.words, _WORD.findall(text)
+        out = list(map(found.get, words))
+        if None in out:
+            for i, word in enumerate(words):
+                if out[i] is None:
+                    out[i] = code = self._path(word, 0, None, len(word))
+                    if len(found) >= _CACHED_WORDS:
+                        found.clear()
+                    if len(word) <= 64:
+                        found[word] = code
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
     def crossing(self, text: str, edge: int) -> list[Piece]:
@@ -136,7 +209,7 @@ class PieceCoder:
         """Ids of the pieces after ``entry`` up to and with ``leave``."""
         if entry[0] == entry[1] and leave[0] == leave[1]:
             return self.encode_marked(text[entry[1]:leave[1]])
-        return np.frombuffer(self._numbers(self._path(text, entry[1], entry if entry[0] < entry[1] else None, leave[1])), dtype=np.int32)
+        return np.frombuffer(self._path(text, entry[1], entry if entry[0] < entry[1] else None, leave[1]), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids from ``encode``; the space put before every text is dropped."""

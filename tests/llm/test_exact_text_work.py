@@ -46,6 +46,26 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert len(found[90]) > 2
 
 
+def test_pieces_are_found_with_few_lookups():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            Counted.lookups += 1
+            return super().get(*args)
+
+        def __contains__(self, key):
+            Counted.lookups += 1
+            return super().__contains__(key)
+
+    coder = sentence_pieces.PieceCoder(sentence_pieces.read_model())
+    coder.ids = Counted(coder.ids)
+    rng = random.Random(6)
+    text = sentence_pieces.marked(" ".join("".join(rng.choice("theandsoing") for _ in range(20)) for _ in range(300)))
+    coder.encode_marked(text)
+    assert Counted.lookups < 3 * len(text)
+
+
 def test_license_phrases_stand_word_for_word(spark):
     rows = [(1, "Released under the MIT License. under-the mit license"), (2, "apache license, version 3"), (3, None), (4, "CC BY-NC 4.0; Apache License: Version 2"),
             (5, "this work is LICENSED under the GNU General Public License, version 3."), (5, "")]
