@@ -1,6 +1,8 @@
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from ledgerwatch.llm import line_dedup, near_duplicates, passage_dedup, similar_sets
 from text_rows import odd_documents, sentence
 
@@ -47,6 +49,20 @@ def test_large_groups_of_equal_signatures_are_cut_but_stay_connected(spark):
     assert set.union(*groups.values()) == set(range(50)) and set.intersection(*groups.values()) == {0}
 
 
+def test_groups_of_two_thousand_are_compared_without_branching(spark):
+    members = spark.range(2000).selectExpr("7L AS group", "id AS item", "id AS known")
+    signatures = spark.range(2000).selectExpr("id AS item", "array(int(id), 1, 1) AS signature")
+    groups, crowded, depth = similar_sets.bounded_groups(members, signatures, 1.2)
+    assert (groups.count(), crowded.count(), depth) == (2000, 0, 0)
+
+
+def test_shared_elements_are_counted_in_slices(monkeypatch):
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 400, size, dtype=np.uint64)) for size in (1, 30, 200, 300, 390)]
+    monkeypatch.setattr(similar_sets, "COUNTED_ELEMENTS", 100)
+    assert similar_sets._shared_counts(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
 def test_near_copies_among_thousands_of_texts_with_a_shared_passage(spark):
     import random
 
